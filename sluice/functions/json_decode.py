@@ -11,6 +11,9 @@ field list and every field has an accepted type:
 * ``integer`` - a JSON integer that fits in 64 bits, or a string holding one;
   null or absent decodes to 0.
 
+A ``decimal`` field also gets an ``<name>_exact`` column holding the value as
+sent, as an exact decimal, for sums and comparisons that must not drift.
+
 Anything else (null or empty value, malformed or truncated JSON, trailing
 text, a non-object, an unknown key, another type) makes the message invalid:
 every decoded field is null and ``error`` names the first failed check.
@@ -32,6 +35,10 @@ _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# Exact form of decimal fields: enough scale for cents and beyond, and room
+# for sums of many amounts.
+EXACT_TYPE = "decimal(30,8)"
+
 
 def _checks(kind: str, field: Column, jtype: Column, text: Column) -> tuple[Column, Column]:
     """Return (type is acceptable, decoded value) for one field."""
@@ -45,6 +52,14 @@ def _checks(kind: str, field: Column, jtype: Column, text: Column) -> tuple[Colu
                  .when(is_number, F.variant_get(field, "$", "double"))
                  .when(is_text, text.try_cast("double")))
         return missing | is_number | is_text, value
+    if kind == "exact":
+        # The same field as an exact decimal, for sums that must not drift.
+        is_number = jtype.isin(*_NUMBER_TYPES) | jtype.startswith("DECIMAL")
+        is_text = (jtype == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT)
+        value = (F.when(missing, F.lit(0).cast(EXACT_TYPE))
+                 .when(is_number, F.try_variant_get(field, "$", EXACT_TYPE))
+                 .when(is_text, text.try_cast(EXACT_TYPE)))
+        return missing | is_number | is_text, value
     if kind == "integer":
         as_long = text.try_cast("bigint")
         is_number = jtype.isin(*_INTEGER_TYPES)
@@ -94,8 +109,15 @@ def decode_json_columns(df: DataFrame, value: str, fields: dict[str, str],
              .when(F.size(F.col("__obj")) != known, F.lit("unknown field")))
     for wire, ok in oks:
         error = error.when(~ok, F.lit(f"bad type for {wire}"))
-    stage = stage.select(*keep, *vals, error.alias("error"))
+    exact = []
+    for i, (wire, kind) in enumerate(fields.items()):
+        if kind == "decimal":
+            _, val = _checks("exact", F.col(f"__f{i}"), F.col(f"__t{i}"), F.col(f"__s{i}"))
+            exact.append(val.alias(f"__x{i}"))
+    stage = stage.select(*keep, *vals, *exact, error.alias("error"))
 
     valid = F.col("error").isNull()
     out = [F.when(valid, F.col(f"__v{i}")).alias(names[w]) for i, w in enumerate(fields)]
+    out += [F.when(valid, F.col(f"__x{i}")).alias(f"{names[w]}_exact")
+            for i, (w, kind) in enumerate(fields.items()) if kind == "decimal"]
     return stage.select(*keep, *out, valid.alias("valid"), "error")

@@ -84,6 +84,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
                  bucket: Column | None = None) -> DataFrame:
     """Add one column per scan: its running value along ``order`` within ``keys``.
 
+    A scan named like an input column replaces it.
+
     With ``bucket`` None this is a single running window. With a bucket
     expression it is the two-level scan described in the module docstring.
     """
@@ -91,9 +93,11 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
         if s.kind not in KINDS:
             raise ValueError(f"unknown scan kind {s.kind!r}")
     order_cols = [F.col(c) for c in order]
+    names = {s.name for s in scans}
+    original = [F.col(c) for c in df.columns if c not in names]
     if bucket is None:
         window = Window.partitionBy(*keys).orderBy(*order_cols)
-        return df.select("*", *[_finish(s, _window_value(s, window)) for s in scans])
+        return df.select(*original, *[_finish(s, _window_value(s, window)) for s in scans])
 
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     enc = []
@@ -155,5 +159,4 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
         else:
             val = F.coalesce(loc, pre)
         out.append(_finish(s, val))
-    original = [F.col(c) for c in df.columns]
     return joined.select(*original, *out)
