@@ -78,7 +78,8 @@ def valid_orders(topic: DataFrame, columns: list[str] | None = None,
 
 def valid_payments(topic: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct valid payment messages, narrowed before the dedup shuffle."""
-    cols = columns or ["kafka_partition", "kafka_offset", "kafka_ts", *PAYMENT_FIELDS]
+    cols = columns or ["kafka_partition", "kafka_offset", "kafka_ts", *PAYMENT_FIELDS,
+                       "amount_exact"]
     return _dedupe_then_filter(decode_payments(topic), cols, None, [])
 
 
