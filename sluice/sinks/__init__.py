@@ -1,0 +1,7 @@
+"""Sinks: key-value stores, text files, topics and tables."""
+
+from sluice.sinks.files import hour_of, publish_topic, write_lines, write_table
+from sluice.sinks.kv import RedisKeyValueStore, TableKeyValueStore, hash_records, key_records
+
+__all__ = ["hour_of", "publish_topic", "write_lines", "write_table", "RedisKeyValueStore",
+           "TableKeyValueStore", "hash_records", "key_records"]

@@ -14,17 +14,30 @@ arrival-time slice, written in arrival order, so a file source with
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sluice.functions.text import java_number_text, join_line
 from sluice.operators import decode as D
 from sluice.operators import orders as O
 from sluice.operators import risk as R
 from sluice.session import checkpoint_root
+from sluice.sinks.files import hour_of
+from sluice.sinks.kv import TableKeyValueStore, hash_records, key_records
 from sluice.sources.streams import read_topic_stream
 from sluice.sources.tables import read_topic
 
+# Checkpoint interval of the continuously running jobs.
+TRIGGER = "5 seconds"
+# How long redelivered copies are remembered; copies carry the same broker time.
+DEDUP_DELAY = "10 minutes"
+ALERT_TTL_S = 24 * 3600
+
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
@@ -115,14 +128,126 @@ def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 8,
     return R.risk_alerts(final)
 
 
-def order_lines_stream(stream: DataFrame) -> DataFrame:
-    """Streaming export lines with the hour folder they are written under."""
-    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "province", "amount", "ts"]
-    valid = D.decode_orders(stream).where(F.col("valid")).select(*cols)
-    lines = valid.select("kafka_partition", "kafka_offset",
-                         O.export_lines(valid).columns[-1] and
-                         F.concat_ws(",", F.coalesce(F.col("province"), F.lit("null")),
-                                     F.col("amount").cast("string"),
-                                     F.col("ts").cast("string")).alias("line"),
-                         F.date_format("kafka_ts", "yyyy-MM-dd--HH").alias("hour"))
-    return lines
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=TRIGGER)
+
+
+def _decoded_orders(stream: DataFrame) -> DataFrame:
+    """Decoded order rows, copies dropped while their broker time is within the delay."""
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", *D.ORDER_FIELDS,
+            "valid", "error"]
+    return (D.decode_orders(stream).select(*cols)
+            .withWatermark("kafka_ts", DEDUP_DELAY)
+            .dropDuplicatesWithinWatermark(D.MESSAGE_KEY))
+
+
+def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
+                        checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Stream export lines to ``out_path/kind=gmv/hour=.../*.txt``.
+
+    Messages that fail to decode go to ``kind=quarantine`` as JSON records with
+    their raw key and value. The file sink's log makes the output exactly-once
+    across restarts from ``checkpoint``.
+    """
+    decoded = _decoded_orders(source)
+    line = join_line(F.col("province"), java_number_text(F.col("amount")), F.col("ts"))
+    raw = F.to_json(F.struct("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value",
+                             "error"), {"ignoreNullFields": "false"})
+    out = decoded.select(
+        F.when(F.col("valid"), F.lit("gmv")).otherwise(F.lit("quarantine")).alias("kind"),
+        hour_of().alias("hour"),
+        F.when(F.col("valid"), line).otherwise(raw).alias("line"))
+    writer = (out.writeStream.format("text").partitionBy("kind", "hour")
+              .option("checkpointLocation", checkpoint).option("path", out_path)
+              .outputMode("append"))
+    return _trigger(writer, available_now).start()
+
+
+RUNNING_OUT = ("kind string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+               "key string, order_num bigint, amount double")
+RUNNING_STATE = "order_num bigint, amount double"
+
+
+def _running_totals(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Carry one key's count and sum across micro-batches, in arrival order."""
+    pdf = pd.concat(list(frames), ignore_index=True)
+    pdf = pdf.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="stable")
+    n0, s0 = state.get if state.exists else (0, 0.0)
+    counts = n0 + pd.Series(range(1, len(pdf) + 1), index=pdf.index)
+    sums = s0 + pdf["amount"].cumsum()
+    state.update((int(counts.iloc[-1]), float(sums.iloc[-1])))
+    yield pd.DataFrame({"kind": pdf["kind"], "kafka_partition": pdf["kafka_partition"],
+                        "kafka_offset": pdf["kafka_offset"], "kafka_ts": pdf["kafka_ts"],
+                        "key": pdf["key"], "order_num": counts.astype("int64"),
+                        "amount": sums.astype("float64")})
+
+
+def order_totals_stream(spark: SparkSession, source: DataFrame, out_path: str,
+                        checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Stream running user and province totals to two text folders.
+
+    Positive orders are fanned out into (kind, key) events and one keyed state
+    per (kind, key) carries the count and amount across micro-batches, so the
+    topic is read once. Lines go to ``out_path/kind=user_order`` and
+    ``out_path/kind=province_gmv``, partitioned by hour.
+    """
+    decoded = _decoded_orders(source).where(F.col("valid") & O.positive_amount())
+    events = decoded.select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "amount",
+        F.inline(F.array(
+            F.struct(F.lit("user_order").alias("kind"), F.col("user_id").alias("key")),
+            F.struct(F.lit("province_gmv").alias("kind"), F.col("province").alias("key")))))
+    totals = events.groupBy("kind", "key").applyInPandasWithState(
+        _running_totals, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    user_line = join_line(F.col("key"), F.col("order_num"), java_number_text(F.col("amount")))
+    province_line = join_line(F.col("key"), java_number_text(F.col("amount")))
+    out = totals.select(
+        "kind", hour_of().alias("hour"),
+        F.when(F.col("kind") == "user_order", user_line).otherwise(province_line).alias("line"))
+    writer = (out.writeStream.format("text").partitionBy("kind", "hour")
+              .option("checkpointLocation", checkpoint).option("path", out_path)
+              .outputMode("append"))
+    return _trigger(writer, available_now).start()
+
+
+def skewed_order_counts_stream(spark: SparkSession, source: DataFrame, store: TableKeyValueStore,
+                               checkpoint: str, available_now: bool = False,
+                               hash_name: str = "order_cnt") -> StreamingQuery:
+    """Keep ``HSET order_cnt <user> <count>`` up to date from the order stream.
+
+    The streaming count aggregates partially before its shuffle, so the hot
+    user's rows reach its state as one partial count per task. Each batch
+    writes the changed users' absolute counts, so a replayed batch rewrites
+    the same values.
+    """
+    valid = _decoded_orders(source).where(F.col("valid"))
+    counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("order_count"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.write(hash_records(batch, hash_name, "user_id", "order_count"), batch_id)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKeyValueStore,
+                          checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Fire risk alerts as windows close and set ``risk::<user>`` with a 24 h expiry.
+
+    Windows are emitted once the watermark (max event time - 5 s) passes their
+    end; late payments for closed windows are dropped by Spark. Within a batch
+    the latest window per user wins, RULE_2 over RULE_1, as later writes would.
+    """
+    totals = windowed_payment_totals(source).select(
+        "user_id", F.unix_millis(F.col("w.start")).alias("window_start"),
+        F.unix_millis(F.col("w.end")).alias("window_end"), "payment_count", "amount_exact_sum")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        alerts = R.alert_records(R.latest_alert_per_user(R.risk_alerts(batch)))
+        store.write(key_records(alerts, "kv_key", "value"), batch_id, ttl_s=ALERT_TTL_S)
+
+    writer = (totals.writeStream.outputMode("append").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
