@@ -85,3 +85,24 @@ def test_payment_alerts_stream_sets_expiring_keys(spark, small_dir):
     rows = store.read().collect()
     assert rows, "replay raised no alerts"
     assert all(r["field"].startswith("risk::") and r["expires_at"] is not None for r in rows)
+
+
+def test_ledger_stream_totals_equal_batch(spark, small_dir):
+    from sluice.plans import ledger as LP
+    from sluice.sources.tables import read_cdc
+    from sluice.streaming import ledger as SL
+
+    folder = tempfile.mkdtemp(prefix="ledger-")
+    source = SL.stage_logs(spark, read_cdc(spark, small_dir, "hot_order_cdc"),
+                           read_cdc(spark, small_dir, "cold_order_cdc"),
+                           os.path.join(folder, "source"))
+    out = os.path.join(folder, "out")
+    _run(SL.channel_totals_stream(spark, SL.read_tagged_logs(spark, source), out,
+                                  os.path.join(folder, "cp"), available_now=True))
+    got = {r["channel"]: (r["total_amount"], r["success_count"], r["total_latency_ms"],
+                          r["latency_count"], r["avg_latency_ms"])
+           for r in SL.latest_channel_totals(spark, out).collect()}
+    want = {r["channel"]: (r["total_amount"], r["success_count"], r["total_latency_ms"],
+                           r["latency_count"], r["avg_latency_ms"])
+            for r in LP.channel_ledger(spark, small_dir).collect()}
+    assert got == want
