@@ -36,7 +36,12 @@ def decode_payments(topic: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (kafka_partition, kafka_offset): redelivered copies count once."""
+    """One row per (kafka_partition, kafka_offset): redelivered copies count once.
+
+    Deduplicating by the message key (not by the whole row) keeps the
+    aggregate a barrier for filters on decoded columns: a filter on a grouping
+    key would be pushed below it and inline the decode expression.
+    """
     return df.dropDuplicates(MESSAGE_KEY)
 
 

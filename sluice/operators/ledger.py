@@ -39,8 +39,12 @@ POS_BUCKET = 1 << 24
 
 
 def tag_and_dedupe(changes: DataFrame, src: str) -> DataFrame:
-    """Tag one table's log with ``src``; repeated log rows (same pos) count once."""
-    return changes.dropDuplicates(["pos"]).withColumn("src", F.lit(src))
+    """Tag one table's log with ``src``; repeated log rows (same pos) count once.
+
+    Rows with the same ``pos`` are identical repeats, so ``distinct`` (a hash
+    aggregate on the row) keeps one of each.
+    """
+    return changes.distinct().withColumn("src", F.lit(src))
 
 
 def union_sources(hot: DataFrame, cold: DataFrame) -> DataFrame:

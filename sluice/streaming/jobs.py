@@ -101,7 +101,7 @@ def latest_versions(path: str, spark: SparkSession, keys: list[str]) -> DataFram
     return latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 8,
+def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 4,
                         timeout_s: int = 600) -> DataFrame:
     """Risk alerts as a live stream computes them, with Spark's own watermark.
 
