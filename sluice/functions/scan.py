@@ -14,6 +14,10 @@ scan below splits each key into ordered buckets (time or log-position ranges):
 The result equals the single-level scan for associative measures: sums,
 counts, maxima and "last non-null value". Null keys form their own group.
 ``bucket`` must never decrease along ``order`` within a key.
+
+With a ``hot_share``, only the keys that hold at least that share of all
+rows are bucketed; every other key keeps the single window and its one
+shuffle.
 """
 
 from __future__ import annotations
@@ -80,18 +84,44 @@ def _key_default(dtype: T.DataType) -> Column:
     return F.lit(0).cast(dtype)
 
 
+def split_hot_keys(df: DataFrame, keys: list[str], hot_share: float
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into the rows of hot keys and the rest.
+
+    A key is hot when it holds at least ``hot_share`` of all rows, so there are
+    at most ``1 / hot_share`` hot keys: the hot-key table has a proven size
+    bound and is broadcast to both semi- and anti-joins (null keys compare
+    equal). The total is a scalar subquery; the per-key counts aggregate
+    partially before their shuffle.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = counts.where(F.col("__rows") >= F.lit(hot_share) * total).select(
+        *[F.col(k).alias(f"__hot_{k}") for k in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__hot_{k}")) for k in keys]
+    hot_keys = F.broadcast(hot)
+    return df.join(hot_keys, cond, "left_semi"), df.join(hot_keys, cond, "left_anti")
+
+
 def running_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                 bucket: Column | None = None) -> DataFrame:
+                 bucket: Column | None = None, hot_share: float | None = None) -> DataFrame:
     """Add one column per scan: its running value along ``order`` within ``keys``.
 
     A scan named like an input column replaces it.
 
     With ``bucket`` None this is a single running window. With a bucket
     expression it is the two-level scan described in the module docstring.
+    With ``hot_share`` as well, only keys holding at least that share of the
+    rows take the two-level scan; all other keys take the single window, which
+    needs one shuffle.
     """
     for s in scans:
         if s.kind not in KINDS:
             raise ValueError(f"unknown scan kind {s.kind!r}")
+    if bucket is not None and hot_share and keys:
+        hot, cold = split_hot_keys(df, keys, hot_share)
+        return (running_scan(cold, keys, order, scans)
+                .unionByName(running_scan(hot, keys, order, scans, bucket)))
     order_cols = [F.col(c) for c in order]
     names = {s.name for s in scans}
     original = [F.col(c) for c in df.columns if c not in names]

@@ -4,8 +4,9 @@ Both tables share one log server, so ``pos`` orders the changes of both. An
 order keeps its id when it moves from hot to cold, and the ledger keeps one
 state per id across both tables.
 
-The per-order replay is expressed with window functions over one shuffle by
-``id`` ordered by ``pos``:
+The per-order replay is expressed with running scans by ``id`` in ``pos``
+order (one shuffle by ``id`` for ordinary orders; orders holding a large
+share of the log take the two-level scan in position ranges):
 
 * staleness: a change is stale when its ``update_time`` is strictly before the
   state's. A merged non-null ``update_time`` is never below the state's, so
@@ -16,17 +17,16 @@ The per-order replay is expressed with window functions over one shuffle by
   the same frame ending one row earlier;
 * deltas: a ``when`` chain over (old status, new status).
 
-An order's changes are bounded by its lifecycle, so partitioning by ``id``
-spreads evenly; channels are few and skewed, so channel totals use partial
-aggregation and the running channel totals use the two-level scan.
+Channels are few and skewed, so channel totals use partial aggregation and
+the running channel totals use the two-level scan for large channels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.scan import Scan, running_scan
+from sluice.functions.scan import Scan, running_scan, split_hot_keys
 from sluice.schemas import ORDER_ROW_FIELDS
 
 PROCESSING, SUCCESS, FAILED = "PROCESSING", "SUCCESS", "FAILED"
@@ -34,8 +34,11 @@ KNOWN_STATUSES = (PROCESSING, SUCCESS, FAILED)
 STATE_FIELDS = ["channel", "amount", "status", "create_time", "finish_time", "update_time"]
 EVENT_COLUMNS = ["pos", "src", "op_type", *ORDER_ROW_FIELDS]
 
-# Width of the log-position ranges that split a channel's running totals.
+# Width of the log-position ranges that split a hot key's running scans.
 POS_BUCKET = 1 << 24
+# An order or channel holding at least this share of all rows is split into
+# log-position ranges; below it, a key fits the single-shuffle window.
+HOT_SHARE = 0.001
 
 
 def tag_and_dedupe(changes: DataFrame, src: str) -> DataFrame:
@@ -91,32 +94,63 @@ def drop_hot_deletes(events: DataFrame) -> DataFrame:
     return events.where(~F.coalesce(hot_delete, F.lit(False)))
 
 
-def _by_id() -> Window:
-    return Window.partitionBy("id").orderBy("pos")
+def _pos_bucket(pos_bucket: int | None):
+    return F.floor(F.col("pos") / F.lit(pos_bucket)).cast("bigint") if pos_bucket else None
 
 
-def with_state_time(events: DataFrame) -> DataFrame:
-    """Add ``state_update_time`` (the state's time on arrival) and ``stale``."""
-    before = _by_id().rowsBetween(Window.unboundedPreceding, -1)
-    out = events.withColumn("state_update_time", F.max("update_time").over(before))
+def per_order(events: DataFrame, step, pos_bucket: int | None = POS_BUCKET,
+              hot_share: float | None = HOT_SHARE) -> DataFrame:
+    """Run a per-order pipeline ``step(df, bucket)``, splitting hot orders once.
+
+    Orders holding at least ``hot_share`` of all changes (at most
+    ``1 / hot_share`` of them) run the pipeline with scans in log-position
+    ranges; all other orders run it with single windows over one shuffle by
+    ``id``. The split happens once, at the top, so the pipeline is not
+    re-evaluated per scan.
+    """
+    if not hot_share:
+        return step(events, None)
+    hot, cold = split_hot_keys(events, ["id"], hot_share)
+    return step(cold, None).unionByName(step(hot, _pos_bucket(pos_bucket)))
+
+
+def with_state_time(events: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Add ``state_update_time`` (the state's time on arrival) and ``stale``.
+
+    An exclusive running maximum of ``update_time`` per order, in log order;
+    with ``bucket`` it is scanned in log-position ranges.
+    """
+    scans = [Scan("state_update_time", "max", F.col("update_time"), inclusive=False)]
+    out = running_scan(events, ["id"], ["pos"], scans, bucket)
     stale = F.coalesce(F.col("update_time") < F.col("state_update_time"), F.lit(False))
     return out.withColumn("stale", stale)
 
 
-def merge_state(fresh: DataFrame) -> DataFrame:
-    """The merged state after each fresh change, and the old status and amount."""
-    upto = _by_id().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = _by_id().rowsBetween(Window.unboundedPreceding, -1)
-    merged = [F.last(F.col(f), ignorenulls=True).over(upto).alias(f"new_{f}") for f in STATE_FIELDS]
-    old = [F.last(F.col("status"), ignorenulls=True).over(before).alias("old_status"),
-           F.last(F.col("amount"), ignorenulls=True).over(before).alias("old_amount_raw")]
-    out = fresh.select("pos", "src", "op_type", "id", *merged, *old)
-    return (out.withColumn("new_amount", F.coalesce(F.col("new_amount"), F.lit(0).cast("decimal(18,2)")))
-            .withColumn("old_amount", F.coalesce(F.col("old_amount_raw"),
-                                                 F.lit(0).cast("decimal(18,2)")))
+def merge_state(fresh: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """The merged state after each fresh change, and the old status and amount.
+
+    Each field keeps its latest non-null value (an inclusive running ``last``);
+    the old status and amount are the same scan ending one change earlier.
+    """
+    scans = [Scan(f"new_{f}", "last", F.col(f)) for f in STATE_FIELDS]
+    scans += [Scan("old_status", "last", F.col("status"), inclusive=False),
+              Scan("old_amount_raw", "last", F.col("amount"), inclusive=False)]
+    base = fresh.select("pos", "src", "op_type", "id", *STATE_FIELDS)
+    out = running_scan(base, ["id"], ["pos"], scans, bucket)
+    out = out.select("pos", "src", "op_type", "id", *[f"new_{f}" for f in STATE_FIELDS],
+                     "old_status", "old_amount_raw")
+    zero = F.lit(0).cast("decimal(18,2)")
+    return (out.withColumn("new_amount", F.coalesce(F.col("new_amount"), zero))
+            .withColumn("old_amount", F.coalesce(F.col("old_amount_raw"), zero))
             .drop("old_amount_raw"))
 
 
+def merged_changes(events: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Staleness check, then state merge: the merged state of each applied change."""
+    fresh = with_state_time(events, bucket).where(~F.col("stale"))
+    return merge_state(fresh, bucket)
+
+
 def state_trace(merged: DataFrame) -> DataFrame:
     """The state columns of each merged change."""
     return merged.select("pos", "id", *[F.col(f"new_{f}").alias(f) for f in STATE_FIELDS])

@@ -17,6 +17,9 @@ ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 
 # Default width of the arrival-time buckets that split hot keys in running scans.
 ARRIVAL_BUCKET_MS = 60_000
+# A user holding at least this share of all orders is split into arrival-time
+# buckets; other users keep the single-shuffle running window.
+HOT_SHARE = 0.001
 
 
 def arrival_bucket(bucket_ms: int = ARRIVAL_BUCKET_MS):
@@ -71,15 +74,20 @@ def province_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("province").agg(F.sum("amount").alias("gmv"))
 
 
-def user_running_totals(orders: DataFrame, bucket_ms: int | None = ARRIVAL_BUCKET_MS) -> DataFrame:
+def user_running_totals(orders: DataFrame, bucket_ms: int | None = ARRIVAL_BUCKET_MS,
+                        hot_share: float | None = HOT_SHARE) -> DataFrame:
     """Per order, the user's running order count and amount in arrival order."""
     scans = [Scan("order_num", "count", F.lit(1)), Scan("running_amount", "sum", F.col("amount"))]
     bucket = arrival_bucket(bucket_ms) if bucket_ms else None
-    return running_scan(orders, ["user_id"], ARRIVAL, scans, bucket)
+    return running_scan(orders, ["user_id"], ARRIVAL, scans, bucket, hot_share)
 
 
-def province_running_gmv(orders: DataFrame, bucket_ms: int | None = ARRIVAL_BUCKET_MS) -> DataFrame:
-    """Per order, its province's running GMV in arrival order."""
+def province_running_gmv(orders: DataFrame, bucket_ms: int | None = ARRIVAL_BUCKET_MS
+                         ) -> DataFrame:
+    """Per order, its province's running GMV in arrival order.
+
+    Provinces are few and each is large, so all take the two-level scan.
+    """
     scans = [Scan("gmv", "sum", F.col("amount"))]
     bucket = arrival_bucket(bucket_ms) if bucket_ms else None
     return running_scan(orders, ["province"], ARRIVAL, scans, bucket)

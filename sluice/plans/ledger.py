@@ -28,16 +28,16 @@ def _filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_state_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.with_state_time(_filtered(spark, tables_dir))
+    return L.per_order(_filtered(spark, tables_dir), L.with_state_time)
 
 
 def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fresh = _with_state_time(spark, tables_dir).where(~F.col("stale"))
-    return L.merge_state(fresh)
+    return L.per_order(_filtered(spark, tables_dir), L.merged_changes)
 
 
 def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.deltas(_merged(spark, tables_dir))
+    return L.per_order(_filtered(spark, tables_dir),
+                       lambda events, bucket: L.deltas(L.merged_changes(events, bucket)))
 
 
 def cdc_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,3 +175,28 @@ def test_expiry_resets_state(spark):
     # The stale change at day 3 does not renew the state, so day 12 is more than
     # seven days after the last write (day 0) and counts as a first success again.
     assert got == [(1, 10.0, 1), (3, 10.0, 1)]
+
+
+def test_scan_forms_agree(spark):
+    """Single window, two-level scan and the hot-key split give the same running values."""
+    from sluice.functions.scan import Scan, running_scan
+    # Made-up rows: key "h" holds most of them, plus a null key and a rare key.
+    rows = [("h", i, float(i % 7)) for i in range(60)] + [(None, 100 + i, 1.5) for i in range(5)]
+    rows += [("r", 200, None), ("r", 201, 2.0)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v double")
+    scans = [Scan("n", "count", F.lit(1)), Scan("s", "sum", F.col("v")),
+             Scan("m", "max", F.col("v"), inclusive=False), Scan("l", "last", F.col("v"))]
+    bucket = F.floor(F.col("seq") / 8).cast("bigint")
+    forms = [running_scan(df, ["k"], ["seq"], scans),
+             running_scan(df, ["k"], ["seq"], scans, bucket),
+             running_scan(df, ["k"], ["seq"], scans, bucket, hot_share=0.5)]
+    results = [collect(f, "seq") for f in forms]
+    assert results[0] == results[1] == results[2]
+
+
+def test_ledger_two_level_scan_matches(spark):
+    events = L.drop_hot_deletes(spark.createDataFrame(LEDGER_CASE, EVENT_DDL))
+    split = L.per_order(events, lambda df, b: L.deltas(L.merged_changes(df, b)),
+                        pos_bucket=4, hot_share=0.3)
+    plain = _ledger_deltas(spark)
+    assert collect(split, "pos") == collect(plain, "pos")
