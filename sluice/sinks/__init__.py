@@ -2,6 +2,8 @@
 
 from sluice.sinks.files import hour_of, publish_topic, write_lines, write_table
 from sluice.sinks.kv import RedisKeyValueStore, TableKeyValueStore, hash_records, key_records
+from sluice.sinks.tables import read_version, upsert_version
 
 __all__ = ["hour_of", "publish_topic", "write_lines", "write_table", "RedisKeyValueStore",
-           "TableKeyValueStore", "hash_records", "key_records"]
+           "TableKeyValueStore", "hash_records", "key_records", "read_version",
+           "upsert_version"]

@@ -106,3 +106,22 @@ def test_ledger_stream_totals_equal_batch(spark, small_dir):
                            r["latency_count"], r["avg_latency_ms"])
             for r in LP.channel_ledger(spark, small_dir).collect()}
     assert got == want
+
+
+def test_table_snapshot_stream_equals_batch(spark, small_dir):
+    from sluice.plans import ledger as LP
+    from sluice.sinks.tables import read_version
+    from sluice.sources.tables import read_cdc
+    from sluice.streaming import ledger as SL
+
+    folder = tempfile.mkdtemp(prefix="snapshot-")
+    source = SL.stage_logs(spark, read_cdc(spark, small_dir, "hot_order_cdc"),
+                           read_cdc(spark, small_dir, "cold_order_cdc"),
+                           os.path.join(folder, "source"), slices=3)
+    table = os.path.join(folder, "tables")
+    _run(SL.table_snapshot_stream(spark, SL.read_tagged_logs(spark, source), table,
+                                  os.path.join(folder, "cp"), available_now=True))
+    last = max(int(name.split("=")[1]) for name in os.listdir(table) if name.startswith("version="))
+    got = sorted(tuple(r) for r in read_version(spark, table, last).collect())
+    want = sorted(tuple(r) for r in LP.order_table_snapshot(spark, small_dir).collect())
+    assert got == want
