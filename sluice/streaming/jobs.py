@@ -44,11 +44,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def stage_replay(df: DataFrame, path: str, slices: int = 8, time_col: str = "kafka_ts") -> str:
+def stage_replay(df: DataFrame, path: str, slices: int = 8, time_col: str = "kafka_ts",
+                 files_per_slice: int = 1) -> str:
     """Write ``df`` under ``path`` as ``slices`` appends in ascending ``time_col``.
 
     Slices cover equal time ranges; each append lands after the previous one,
-    so file modification order is arrival order.
+    so file modification order is arrival order. Each slice is written by
+    ``files_per_slice`` tasks; reading that many files per trigger replays one
+    slice per micro-batch.
     """
     millis = F.unix_millis(F.col(time_col))
     bounds = df.agg(F.min(millis).alias("lo"), F.max(millis).alias("hi")).first()
@@ -59,7 +62,7 @@ def stage_replay(df: DataFrame, path: str, slices: int = 8, time_col: str = "kaf
     width = max(1, (hi - lo) // slices + 1)
     for i in range(slices):
         part = df.where((millis >= lo + i * width) & (millis < lo + (i + 1) * width))
-        part.coalesce(1).write.mode("append").parquet(path)
+        part.repartition(files_per_slice).write.mode("append").parquet(path)
     return path
 
 
@@ -111,9 +114,11 @@ def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 4,
     the final totals are the last version of each window.
     """
     run = run_folder(spark, "payment_risk_stream")
+    files = spark.sparkContext.defaultParallelism
     source = stage_replay(read_topic(spark, tables_dir, "payment_messages", spread=False),
-                          f"{run}/source", slices)
-    totals = windowed_payment_totals(read_topic_stream(spark, source, max_files_per_trigger=1))
+                          f"{run}/source", slices, files_per_slice=files)
+    totals = windowed_payment_totals(read_topic_stream(spark, source,
+                                                       max_files_per_trigger=files))
     query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", f"{run}/checkpoint")
              .foreachBatch(_write_updates(f"{run}/totals"))
