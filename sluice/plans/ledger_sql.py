@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ledger jobs return."""
+"""DuckDB SQL stating what the ledger jobs return."""
 
 _LOGS = """
 logs AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the order jobs return.
+"""DuckDB SQL stating what the order jobs return.
 
 Each constant reads the landed tables as views named after them and is
 self-contained. The test suite runs them and compares with the Spark plans.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the payment jobs return."""
+"""DuckDB SQL stating what the payment jobs return."""
 
 _PAYMENT_DECODE_EXACT_SQL = r"""
 WITH m AS (

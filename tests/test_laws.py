@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by their laws, a brute-force model or a round trip."""
+"""Queries without expected-result SQL, checked by their laws, a brute-force model or a round trip."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def java_double(x: float) -> str:
     return f"{'-' if x < 0 else ''}{text[0]}.{text[1:] or '0'}E{exp10}"
 
 
-def test_java_double_reference_cases():
+def test_java_double_known_cases():
     assert [java_double(v) for v in (100.5, 200.0, -3.0, 0.0, 1e7, 12345678.9, 0.001)] == [
         "100.5", "200.0", "-3.0", "0.0", "1.0E7", "1.23456789E7", "0.001"]
 

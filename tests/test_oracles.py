@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what the SQL states, on two table sets."""
+"""Every query that has expected-result SQL returns what the SQL states, on two table sets."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ JSON_COLUMNS = {"payment_risk": ("value",)}
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     run, sql, keys = CASES[name]
     d = tables_dir(sf)
     compare(run(spark, d), duck(d), sql, keys, json_cols=JSON_COLUMNS.get(name, ()))
