@@ -7,7 +7,7 @@ batch is reduced to one row per key, so the store sees one write per key.
 Two stores share that contract:
 
 * :class:`TableKeyValueStore` keeps every batch's writes as a parquet table
-  under a shared folder (one folder per batch id, overwritten on replay) and
+  under a shared folder (one folder per batch id, written once) and
   reads the store back as the last write per key. It runs anywhere Spark runs.
 * :class:`RedisKeyValueStore` pipelines ``HSET`` / ``SET ... EX`` per
   partition with one client per task. It needs the ``redis`` client package
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sinks.files import write_once
+
 
 class TableKeyValueStore:
     """A key-value store kept as versioned parquet writes under ``root``."""
@@ -33,7 +35,7 @@ class TableKeyValueStore:
         expires = (F.current_timestamp() + F.make_interval(secs=F.lit(ttl_s))
                    if ttl_s else F.lit(None).cast("timestamp"))
         out = out.withColumn("expires_at", expires)
-        out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        write_once(out, f"{self.root}/batch_id={batch_id}")
 
     def read(self, at=None) -> DataFrame:
         """The store's contents: the last write per (name, field), unexpired at ``at``."""

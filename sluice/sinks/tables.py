@@ -3,8 +3,8 @@
 Version ``n`` of a table lives in ``<path>/version=<n>``. An upsert reads
 version ``n - 1``, drops the rows whose keys changed (an anti-join, null keys
 equal), adds the new rows of keys that were not deleted, and writes version
-``n``. Writing a version replaces it, so replaying micro-batch ``n`` gives the
-same table. With a table format that supports MERGE on the cluster, the same
+``n`` once; replaying micro-batch ``n`` finds version ``n`` committed and
+leaves it as it is. With a table format that supports MERGE on the cluster, the same
 upsert is one MERGE statement; this form needs only parquet.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sluice.sinks.files import write_once
+
 
 def _version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/version={version}"
@@ -42,5 +44,5 @@ def upsert_version(spark: SparkSession, changes: DataFrame, path: str, keys: lis
         changed = changes.select(*[F.col(k).alias(f"__changed_{k}") for k in keys])
         cond = [F.col(k).eqNullSafe(F.col(f"__changed_{k}")) for k in keys]
         table = previous.join(changed, cond, "left_anti").unionByName(rows)
-    table.write.mode("overwrite").parquet(_version_path(path, version))
+    write_once(table, _version_path(path, version))
     return spark.read.parquet(_version_path(path, version))

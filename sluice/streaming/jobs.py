@@ -27,7 +27,7 @@ from sluice.operators import decode as D
 from sluice.operators import orders as O
 from sluice.operators import risk as R
 from sluice.session import checkpoint_root
-from sluice.sinks.files import hour_of
+from sluice.sinks.files import hour_of, write_once
 from sluice.sinks.kv import TableKeyValueStore, hash_records, key_records
 from sluice.sources.streams import read_topic_stream
 from sluice.sources.tables import read_topic
@@ -90,8 +90,7 @@ def windowed_payment_totals(stream: DataFrame, delay: str = "5 seconds",
 
 def _write_updates(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{path}/batch_id={batch_id}"))
+        write_once(batch.withColumn("batch_id", F.lit(batch_id)), f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -110,7 +109,7 @@ def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 4,
 
     The payment topic is replayed in arrival order as ``slices`` micro-batches.
     Window totals are written in update mode (each micro-batch's changed
-    windows, keyed by batch id, so replays overwrite rather than duplicate);
+    windows, written once per batch id, so replays do not duplicate);
     the final totals are the last version of each window.
     """
     run = run_folder(spark, "payment_risk_stream")
