@@ -125,3 +125,16 @@ def test_table_snapshot_stream_equals_batch(spark, small_dir):
     got = sorted(tuple(r) for r in read_version(spark, table, last).collect())
     want = sorted(tuple(r) for r in LP.order_table_snapshot(spark, small_dir).collect())
     assert got == want
+
+
+def test_replayed_batch_leaves_store_unchanged(spark):
+    from sluice.sinks.kv import hash_records
+
+    folder = tempfile.mkdtemp(prefix="kv-")
+    store = TableKeyValueStore(spark, os.path.join(folder, "kv"))
+    counts = spark.createDataFrame([("u1", 3), ("u2", 5), (None, 1)], "user_id string, n bigint")
+    for _ in range(2):
+        store.write(hash_records(counts, "order_cnt", "user_id", "n"), batch_id=0)
+    rows = sorted((r["field"], r["value"]) for r in store.read().collect())
+    assert rows == [("u1", "3"), ("u2", "5")]
+    assert spark.read.parquet(os.path.join(folder, "kv")).count() == 2
