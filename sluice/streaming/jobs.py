@@ -13,6 +13,7 @@ arrival-time slice, written in arrival order, so a file source with
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -77,9 +78,13 @@ def windowed_payment_totals(stream: DataFrame, delay: str = "5 seconds",
 
     The watermark trails the largest event time seen by ``delay``; Spark drops
     rows for windows the watermark has closed and evicts their state.
-    Redelivered copies are dropped within the watermark.
+    Redelivered copies are dropped within the watermark. Each micro-batch's
+    volume and event-time range are observed as the ``payments`` metrics.
     """
-    timed = (_decoded_payments(stream)
+    observed = _decoded_payments(stream).observe(
+        "payments", F.count(F.lit(1)).alias("payments"),
+        F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"))
+    timed = (observed
              .withColumn("event_ts", F.timestamp_millis(F.col("event_time")))
              .withWatermark("event_ts", delay)
              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
@@ -132,6 +137,27 @@ def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 4,
     return R.risk_alerts(final)
 
 
+def stream_metrics(query: StreamingQuery) -> list[dict]:
+    """Per micro-batch event-time health of a payment stream.
+
+    Payments and event-time range come from the observed ``payments`` metrics;
+    the watermark and the rows dropped as late from the query's progress.
+    """
+    out = []
+    for entry in query.recentProgress:
+        progress = json.loads(entry.json) if hasattr(entry, "json") else entry
+        observed = (progress.get("observedMetrics") or {}).get("payments") or {}
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                      for op in progress.get("stateOperators", []))
+        out.append({"batch_id": progress.get("batchId"),
+                    "payments": observed.get("payments"),
+                    "min_event_time": observed.get("min_event_time"),
+                    "max_event_time": observed.get("max_event_time"),
+                    "watermark": (progress.get("eventTime") or {}).get("watermark"),
+                    "late_rows_dropped": dropped})
+    return out
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=TRIGGER)

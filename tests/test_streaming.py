@@ -138,3 +138,19 @@ def test_replayed_batch_leaves_store_unchanged(spark):
     rows = sorted((r["field"], r["value"]) for r in store.read().collect())
     assert rows == [("u1", "3"), ("u2", "5")]
     assert spark.read.parquet(os.path.join(folder, "kv")).count() == 2
+
+
+def test_payment_stream_reports_metrics(spark, small_dir):
+    source, folder = _replay(spark, small_dir, "payment_messages")
+    store = TableKeyValueStore(spark, os.path.join(folder, "kv"))
+    stream = read_topic_stream(spark, source, max_files_per_trigger=1)
+    query = jobs.payment_alerts_stream(spark, stream, store, os.path.join(folder, "cp"),
+                                       available_now=True)
+    _run(query)
+    metrics = [m for m in jobs.stream_metrics(query) if m["payments"]]
+    total = sum(m["payments"] for m in metrics)
+    from sluice.plans import risk as RP
+    valid_rows = RP.payment_decode(spark, small_dir).where(F.col("valid")).count()
+    # Observed before deduplication, so copies count: at least every valid message.
+    assert total >= valid_rows
+    assert all(m["min_event_time"] <= m["max_event_time"] for m in metrics)
