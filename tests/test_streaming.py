@@ -154,3 +154,21 @@ def test_payment_stream_reports_metrics(spark, small_dir):
     # Observed before deduplication, so copies count: at least every valid message.
     assert total >= valid_rows
     assert all(m["min_event_time"] <= m["max_event_time"] for m in metrics)
+
+
+def test_labelled_events_stream_equals_batch(spark, small_dir):
+    from sluice.plans import ledger as LP
+    from sluice.sources.tables import read_cdc
+    from sluice.streaming import ledger as SL
+
+    folder = tempfile.mkdtemp(prefix="labelled-")
+    source = SL.stage_logs(spark, read_cdc(spark, small_dir, "hot_order_cdc"),
+                           read_cdc(spark, small_dir, "cold_order_cdc"),
+                           os.path.join(folder, "source"), slices=2)
+    out = os.path.join(folder, "out")
+    _run(SL.labelled_events_stream(spark, SL.read_tagged_logs(spark, source), out,
+                                   os.path.join(folder, "cp"), available_now=True))
+    written = spark.read.text(out)
+    counts = {r["stream"]: r["count"] for r in written.groupBy("stream").count().collect()}
+    assert counts == {"event": LP.order_change_events(spark, small_dir).count(),
+                      "delta": LP.channel_ledger_deltas(spark, small_dir).count()}
