@@ -28,10 +28,13 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     and is left alone (no extra shuffle); a table stored as one or two row
     groups would otherwise be decoded by one or two tasks.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic(spark: SparkSession, tables_dir: str, topic_table: str,
