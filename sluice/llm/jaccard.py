@@ -30,6 +30,8 @@ from sluice.llm.words import NON_SPACE, mix, shingle_sets, text_pieces
 # A shingle is frequent if it makes up this share of all shingles, so at most
 # 100,000 exist, and their broadcast table stays below 2 MB.
 FREQUENT_SHARE = 1e-5
+# Bits of the filter that picks the documents to verify: 8 MB at any corpus size.
+FILTER_BITS = 1 << 26
 # Repeats within one batch of rows that make a shingle worth counting.
 _LOCAL_REPEATS = 4
 
@@ -101,8 +103,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 "prefix": pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        slots = batch.column(2).to_numpy()
+        batch = batch.filter(pa.array((wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
         for piece in text_pieces(batch.column(1)):
             sets = list(shingle_sets(piece, NON_SPACE, size))
             ends = np.cumsum([0] + [len(x) for x in sets]).astype(np.int32)
@@ -111,6 +115,27 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 "shingles": pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))})
 
 
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _shingles_of(wanted: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets of at least the documents whose ids are in ``wanted``.
+
+    The ids set bits in a filter of fixed size that goes to all tasks, so texts
+    are not shuffled. Ids that share a bit only add sets that no one asks for.
+    """
+    bits = (wanted.select(_slot("doc_id").alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("part"))
+            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")).collect())
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, found in bits:
+        filled[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return stored(documents.select("doc_id", "text", _slot("doc_id").alias("slot")).mapInArrow(
+        partial(_sets, size=size, wanted=documents.sparkSession.sparkContext.broadcast(filled)),
+        f"doc_id {id_type}, shingles array<bigint>"), "shingle-sets")
+
+
 def _similar(shared, left_size, right_size, percent: int):
     """Whether ``shared`` elements reach ``percent`` % of the union of two sets."""
     return 100 * shared >= percent * (left_size + right_size - shared)
@@ -118,10 +143,8 @@ def _similar(shared, left_size, right_size, percent: int):
 
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    sets = stored(documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        partial(_sets, size=size), f"doc_id {id_type}, shingles array<bigint>"), "shingle-sets")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = _shingles_of(wanted, documents, size)
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
             .where(_similar(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent))
@@ -155,12 +178,14 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
                      .agg(F.min("doc_id").alias("node")), "classes")
     groups = classes.groupBy("n", "prefix_mark").agg(
         F.min("node").alias("leader"), F.count(F.lit(1)).alias("members"))
-    tokens = (signed.join(groups.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
-              .select("n", "prefix_mark", F.explode("prefix").alias("token")))
+    members = classes.join(groups, ["n", "prefix_mark"]).select("leader", "node", "n", "members", "prefix_mark")
+    members = stored(members, "group-members")
+    tokens = (signed.join(members.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
+              .select(F.col("doc_id").alias("leader"), F.explode("prefix").alias("token")))
     shared = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1").select("token"))
-    lists = tokens.join(shared, "token").join(classes, ["n", "prefix_mark"]).select(
+    lists = tokens.join(shared, "token").join(members, "leader").select(
         "token", "node", "n", F.lit(False).alias("same_group"))
-    inside = classes.join(groups.where("members > 1"), ["n", "prefix_mark"]).select(
+    inside = members.where("members > 1").select(
         F.col("prefix_mark").alias("token"), "node", "n", F.lit(True).alias("same_group"))
     lists = stored(lists.union(inside), "shared-shingles")
 
