@@ -141,6 +141,20 @@ def _similar(shared, left_size, right_size, percent: int):
     return 100 * shared >= percent * (left_size + right_size - shared)
 
 
+def _promising(shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar, from one row per pair and shared prefix shingle.
+
+    Beyond the shared ones, two sets have at most the rest of one of them, after
+    its prefix, in common. Pairs of one group share their whole prefix.
+    """
+    rest = "(ceil({} * {} / 100) - 1)"
+    most = f"(common + greatest({rest.format(percent, 'n')}, {rest.format(percent, 'm')}))"
+    pairs = shared.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("common"), F.max("same_group").alias("same_group"),
+        F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m"))
+    return pairs.where(F.expr(f"same_group or 100 * {most} >= {percent} * (n + m - {most})")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
@@ -193,8 +207,11 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n")).alias("head"))
     near_head = (lists.join(heads, ["token", "same_group"])
                  .select(F.col("head.node").alias("a"), F.col("node").alias("b"), "n", F.col("head.n").alias("m"))
-                 .where(sizes_fit & (F.col("a") != F.col("b"))).select("a", "b").distinct())
-    links = stored(_verified(stored(near_head, "head-pairs"), documents, size, percent), "head-links")
+                 .where(sizes_fit & (F.col("a") != F.col("b"))).distinct())
+    listed = lists.select("token", "same_group", "node")
+    near_head = (near_head.join(listed.withColumnRenamed("node", "a"), "a")
+                 .join(listed.withColumnRenamed("node", "b"), ["b", "token", "same_group"]))
+    links = stored(_verified(stored(_promising(near_head, percent), "head-pairs"), documents, size, percent), "head-links")
     reached = components(links, "a", "b")
 
     # Lists that still hold several components: compare the members outside the
@@ -209,17 +226,11 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     outside = placed.where("component != main").select(
         "token", "same_group", F.col("node").alias("other"), F.col("n").alias("m"),
         F.col("component").alias("other_component"))
-    prefix_rest = "({0} - ({0} - ceil({1} * {0} / 100) + 1))"
-    rest = f"greatest({prefix_rest.format('n', percent)}, {prefix_rest.format('m', percent)})"
     across = (placed.join(outside, ["token", "same_group"])
               .where(sizes_fit & (F.col("component") != F.col("other_component"))
                      & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other"))))
-              .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-              .agg(F.count(F.lit(1)).alias("common"), F.max("same_group").alias("same_group"),
-                   F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m"))
-              .where(F.col("same_group") | F.expr(f"100 * (common + {rest}) >= {percent} * (n + m - common - {rest})"))
-              .select("a", "b"))
-    more = _verified(stored(across, "cross-pairs"), documents, size, percent)
+              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "n", "m", "same_group"))
+    more = _verified(stored(_promising(across, percent), "cross-pairs"), documents, size, percent)
     reached = stored(components(links.union(more), "a", "b"), "components")
 
     named = classes.join(reached, "node", "left").select(
