@@ -12,7 +12,8 @@ field list and every field has an accepted type:
   null or absent decodes to 0.
 
 A ``decimal`` field also gets an ``<name>_exact`` column holding the value as
-sent, as an exact decimal, for sums and comparisons that must not drift.
+sent, as an exact decimal, for sums and comparisons that must not drift. It is
+null for a value that this decimal cannot hold exactly.
 
 Anything else (null or empty value, malformed or truncated JSON, trailing
 text, a non-object, an unknown key, another type) makes the message invalid:
@@ -59,6 +60,8 @@ def _checks(kind: str, field: Column, jtype: Column, text: Column) -> tuple[Colu
         value = (F.when(missing, F.lit(0).cast(EXACT_TYPE))
                  .when(is_number, F.try_variant_get(field, "$", EXACT_TYPE))
                  .when(is_text, text.try_cast(EXACT_TYPE)))
+        # Rounding to the decimal's scale shows in the value as a double.
+        value = F.when(missing | (value.cast("double") == text.try_cast("double")), value)
         return missing | is_number | is_text, value
     if kind == "integer":
         as_long = text.try_cast("bigint")
@@ -71,6 +74,17 @@ def _checks(kind: str, field: Column, jtype: Column, text: Column) -> tuple[Colu
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+# Follows the value inside an array, so that text after the value shows.
+_END = "#end#"
+
+
+def parse_whole_json(value: Column) -> Column:
+    """Parse a text as ``[<value>, "#end#"]``; null unless it is one JSON value and nothing more."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == _END) & ~value.contains(f'"{_END}"]')
+    return F.when(alone, wrapped)
+
+
 def decode_json_columns(df: DataFrame, value: str, fields: dict[str, str],
                         names: dict[str, str]) -> DataFrame:
     """Add the decoded fields (named by ``names``), ``valid`` and ``error`` to ``df``.
@@ -79,8 +93,8 @@ def decode_json_columns(df: DataFrame, value: str, fields: dict[str, str],
     names to output column names.
     """
     keep = df.columns
-    stage = df.select("*", F.try_parse_json(F.col(value)).alias("__parsed"))
-    stage = stage.select("*", F.try_variant_get(F.col("__parsed"), "$", "map<string,variant>")
+    stage = df.select("*", parse_whole_json(F.col(value)).alias("__parsed"))
+    stage = stage.select("*", F.try_variant_get(F.col("__parsed"), "$[0]", "map<string,variant>")
                          .alias("__obj"))
     per_field = []
     for i, wire in enumerate(fields):
@@ -105,7 +119,6 @@ def decode_json_columns(df: DataFrame, value: str, fields: dict[str, str],
     error = (F.when(v.isNull(), F.lit("null value"))
              .when(F.col("__parsed").isNull(), F.lit("malformed json"))
              .when(F.col("__obj").isNull(), F.lit("not a json object"))
-             .when(~v.rlike(r"\}\s*$"), F.lit("trailing text after json object"))
              .when(F.size(F.col("__obj")) != known, F.lit("unknown field")))
     for wire, ok in oks:
         error = error.when(~ok, F.lit(f"bad type for {wire}"))

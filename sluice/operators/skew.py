@@ -74,7 +74,7 @@ def heavy_users(orders: DataFrame, share_min: float = 0.01) -> DataFrame:
 
 
 def heavy_users_approx(orders: DataFrame, threshold: float = 0.01, max_tracked: int = 10_000,
-                       k: int = 400) -> DataFrame:
+                       k: int | None = None) -> DataFrame:
     """Heavy users from one bounded-memory pass, using the ``approx_top_k`` sketch.
 
     The frequent-items sketch keeps at most ``max_tracked`` counters per
@@ -84,12 +84,15 @@ def heavy_users_approx(orders: DataFrame, threshold: float = 0.01, max_tracked:
     ``threshold * N`` are returned, so with the default every user above 2% of
     the messages is found and none below 0.5% is.
     """
+    # At most 1 / threshold users can reach it; the sketch reports a few times as many.
+    k = k or min(max_tracked, max(400, int(4 / threshold)))
     summary = orders.agg(
         F.expr(f"approx_top_k(user_id, {k}, {max_tracked})").alias("top"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("user_id").isNull()).alias("n_null"))
     tracked = summary.select("n", F.inline("top")).select(
-        F.col("item").cast("string").alias("user_id"), F.col("count").cast("bigint").alias("c"), "n")
+        F.col("item").cast("string").alias("user_id"), F.col("count").cast("bigint").alias("c"), "n"
+    ).where(F.col("user_id").isNotNull())
     nulls = summary.select(F.lit(None).cast("string").alias("user_id"),
                            F.col("n_null").alias("c"), "n")
     both = tracked.unionByName(nulls)

@@ -6,12 +6,17 @@ Each function takes ``(spark, tables_dir)`` and reads ``hot_order_cdc`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import expiry as X
 from sluice.operators import ledger as L
-from sluice.sources.tables import read_cdc
+from sluice.operators.change_topic import change_log, invalid_changes
+from sluice.schemas import CHANGE_LOG_SCHEMA
+from sluice.session import checkpoint_root
+from sluice.sources.tables import read_cdc, read_topic
 
 HOT, COLD = "hot_order_cdc", "cold_order_cdc"
 
@@ -124,3 +129,18 @@ def ledger_labelled_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (L.labelled_records("event", events)
             .unionByName(L.labelled_records("delta", delta_rows))
             .unionByName(L.labelled_records("agg", aggs)))
+
+
+def change_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log held in the topic of JSON change messages.
+
+    The decoded changes are written as a hot and a cold change log, and the
+    messages that fail to decode as a quarantine table, below the shared
+    checkpoint folder. The result reads both logs back.
+    """
+    run = f"{checkpoint_root(spark)}/change_topic/{uuid.uuid4().hex}"
+    topic = read_topic(spark, tables_dir, "order_cdc_messages", spread=False)
+    change_log(topic).write.partitionBy("src").parquet(f"{run}/changes")
+    invalid_changes(topic).write.parquet(f"{run}/quarantine")
+    columns = ["pos", "src", "op", "ts_ms", "before", "after"]
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{run}/changes").select(*columns)

@@ -14,7 +14,7 @@ from sluice.sources.tables import read_topic
 
 PAYMENT_TOPIC = "payment_messages"
 _PAIR_COLS = ["kafka_partition", "kafka_offset", "user_id", "event_time", "amount",
-              "amount_exact"]
+              "amount", "amount_exact"]
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:

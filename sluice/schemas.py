@@ -38,6 +38,9 @@ CDC_SCHEMA = T.StructType([
     T.StructField("after", ORDER_ROW),
 ])
 
+# A change-log row of either table; ``src`` tells which.
+CHANGE_LOG_SCHEMA = T.StructType([*CDC_SCHEMA.fields, T.StructField("src", T.StringType())])
+
 # Wire names of the order JSON and the kind each must decode as.
 ORDER_WIRE_FIELDS: dict[str, str] = {
     "orderId": "string",

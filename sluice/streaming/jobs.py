@@ -35,8 +35,9 @@ from sluice.sources.tables import read_topic
 
 # Checkpoint interval of the continuously running jobs.
 TRIGGER = "5 seconds"
-# How long redelivered copies are remembered; copies carry the same broker time.
-DEDUP_DELAY = "10 minutes"
+# How long a message is remembered after it was read, to recognise redelivered
+# copies. It runs on arrival here, so a lagging partition loses nothing.
+DEDUP_DELAY = "24 hours"
 ALERT_TTL_S = 24 * 3600
 
 
@@ -68,7 +69,8 @@ def stage_replay(df: DataFrame, path: str, slices: int = 8, time_col: str = "kaf
 
 
 def _decoded_payments(stream: DataFrame) -> DataFrame:
-    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "event_time", "amount_exact"]
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "user_id", "event_time", "amount",
+            "amount_exact"]
     return D.decode_payments(stream).where(F.col("valid")).select(*cols)
 
 
@@ -78,7 +80,9 @@ def windowed_payment_totals(stream: DataFrame, delay: str = "5 seconds",
 
     The watermark trails the largest event time seen by ``delay``; Spark drops
     rows for windows the watermark has closed and evicts their state.
-    Redelivered copies are dropped within the watermark. Each micro-batch's
+    A late payment still counts in its windows that are open: copies are dropped
+    before the watermark applies, by a state that keeps every message's
+    coordinates. Each micro-batch's
     volume and event-time range are observed as the ``payments`` metrics.
     """
     observed = _decoded_payments(stream).observe(
@@ -86,11 +90,10 @@ def windowed_payment_totals(stream: DataFrame, delay: str = "5 seconds",
         F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"))
     timed = (observed
              .withColumn("event_ts", F.timestamp_millis(F.col("event_time")))
-             .withWatermark("event_ts", delay)
-             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+             .dropDuplicates(D.MESSAGE_KEY)
+             .withWatermark("event_ts", delay))
     return timed.groupBy("user_id", F.window("event_ts", size, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("payment_count"),
-        F.sum("amount_exact").alias("amount_exact_sum"))
+        *R.total_columns())
 
 
 def _write_updates(path: str):
@@ -133,7 +136,8 @@ def payment_risk_stream(spark: SparkSession, tables_dir: str, slices: int = 4,
         raise TimeoutError("payment risk replay did not finish in time")
     final = latest_versions(f"{run}/totals", spark, ["user_id", "w"]).select(
         "user_id", F.unix_millis(F.col("w.start")).alias("window_start"),
-        F.unix_millis(F.col("w.end")).alias("window_end"), "payment_count", "amount_exact_sum")
+        F.unix_millis(F.col("w.end")).alias("window_end"), "payment_count", "amount_exact_sum",
+        "amount_rest_sum")
     return R.risk_alerts(final)
 
 
@@ -164,12 +168,12 @@ def _trigger(writer, available_now: bool):
 
 
 def _decoded_orders(stream: DataFrame) -> DataFrame:
-    """Decoded order rows, copies dropped while their broker time is within the delay."""
+    """Decoded order rows; a copy read within the delay after its original is dropped."""
     cols = ["kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", *D.ORDER_FIELDS,
             "valid", "error"]
     return (D.decode_orders(stream).select(*cols)
-            .withWatermark("kafka_ts", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(D.MESSAGE_KEY))
+            .withColumn("read_at", F.current_timestamp()).withWatermark("read_at", DEDUP_DELAY)
+            .dropDuplicatesWithinWatermark(D.MESSAGE_KEY).drop("read_at"))
 
 
 def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
@@ -272,7 +276,8 @@ def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKe
     """
     totals = windowed_payment_totals(source).select(
         "user_id", F.unix_millis(F.col("w.start")).alias("window_start"),
-        F.unix_millis(F.col("w.end")).alias("window_end"), "payment_count", "amount_exact_sum")
+        F.unix_millis(F.col("w.end")).alias("window_end"), "payment_count", "amount_exact_sum",
+        "amount_rest_sum")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         alerts = R.alert_records(R.latest_alert_per_user(R.risk_alerts(batch)))
@@ -281,3 +286,19 @@ def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKe
     writer = (totals.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
+
+
+def replayed_orders(spark: SparkSession, tables_dir: str, run: str, slices: int = 4) -> DataFrame:
+    """The order topic as a stream of ``slices`` micro-batches, in arrival order."""
+    files = spark.sparkContext.defaultParallelism
+    source = stage_replay(read_topic(spark, tables_dir, "order_messages", spread=False), f"{run}/source",
+                          slices, files_per_slice=files)
+    return read_topic_stream(spark, source, max_files_per_trigger=files)
+
+
+def exported_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the order export over the landed topic to its end and read its lines back."""
+    run = run_folder(spark, "order_export")
+    order_export_stream(spark, replayed_orders(spark, tables_dir, run), f"{run}/out", f"{run}/checkpoint",
+                        available_now=True).awaitTermination()
+    return spark.read.schema("value string").text(f"{run}/out/kind=gmv").select(F.col("value").alias("line"))

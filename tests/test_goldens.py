@@ -23,29 +23,19 @@ def _orders(spark, rows):
 
 
 def test_export_lines(spark):
-    orders = _orders(spark, [("o1", "u1", "gd", 100.5, 1710000000000),
-                             ("o2", "u2", "bj", 200.0, 1710000001000),
-                             ("o3", "u1", "gd", 50.0, 1710000002000),
-                             ("o4", "u3", None, 1e7, 5)])
+    orders = _orders(spark, [("77", "ann", "yn", 0.25, 1741000000123), ("78", None, "", -3.0, 0),
+                             ("79", "bo", None, 1e7, 5)])
     lines = [r["line"] for r in collect(O.export_lines(orders), "kafka_offset")]
-    assert lines == ["gd,100.5,1710000000000", "bj,200.0,1710000001000",
-                     "gd,50.0,1710000002000", "null,1.0E7,5"]
+    assert lines == ["yn,0.25,1741000000123", ",-3.0,0", "null,1.0E7,5"]
 
 
 def test_running_totals(spark):
-    data = [("o1001", "u1", "zhejiang", 100.0), ("o1002", "u2", "guangdong", 80.5),
-            ("o1003", "u1", "zhejiang", 200.0), ("o1004", "u3", "beijing", 50.0),
-            ("o1005", "u2", "guangdong", 19.5), ("o1006", "u4", "shanghai", 0.0),
-            ("o1007", "u5", "zhejiang", -10.0), ("o1008", "u1", "zhejiang", 300.0),
-            ("o1009", "u3", "beijing", 70.0), ("o1010", "u2", "jiangsu", 40.0),
-            ("o1011", "u2", "guangdong", 60.0), ("o1012", "u6", "jiangsu", 15.0)]
-    rows = [(o, u, p, a, 1710000001000 + i * 1000) for i, (o, u, p, a) in enumerate(data)]
+    data = [("ann", "yn", 8.0), ("bo", "hl", 0.0), ("ann", "hl", 0.5), ("cy", "yn", -4.0),
+            ("bo", "yn", 16.0), ("ann", "yn", 32.0), ("cy", "hl", 1.25)]
+    rows = [(str(i), u, p, a, 1741000000000 + i * 1000) for i, (u, p, a) in enumerate(data)]
     orders = O.positive(_orders(spark, rows))
-    expected_users = ["u1,1,100.0", "u2,1,80.5", "u1,2,300.0", "u3,1,50.0", "u2,2,100.0",
-                      "u1,3,600.0", "u3,2,120.0", "u2,3,140.0", "u2,4,200.0", "u6,1,15.0"]
-    expected_prov = ["zhejiang,100.0", "guangdong,80.5", "zhejiang,300.0", "beijing,50.0",
-                     "guangdong,100.0", "zhejiang,600.0", "beijing,120.0", "jiangsu,40.0",
-                     "guangdong,160.0", "jiangsu,55.0"]
+    expected_users = ["ann,1,8.0", "ann,2,8.5", "bo,1,16.0", "ann,3,40.5", "cy,1,1.25"]
+    expected_prov = ["yn,8.0", "hl,0.5", "yn,24.0", "yn,56.0", "hl,1.75"]
     for bucket_ms in (None, 2000):
         lines = O.total_lines(O.user_running_totals(orders, bucket_ms),
                               O.province_running_gmv(orders, bucket_ms))
