@@ -27,13 +27,13 @@ from sluice.llm.components import components
 from sluice.llm.store import stored
 from sluice.llm.words import NON_SPACE, mix, shingle_sets, text_pieces
 
-# A shingle is frequent if it makes up this share of all shingles, so at most
-# 100,000 exist, and their broadcast table stays below 2 MB.
-FREQUENT_SHARE = 1e-5
+# A shingle is frequent if it makes up this share of all shingles, so at most a
+# million exist, and their broadcast table stays below 16 MB.
+FREQUENT_SHARE = 1e-6
 # Bits of the filter that picks the documents to verify: 8 MB at any corpus size.
 FILTER_BITS = 1 << 26
 # Repeats within one batch of rows that make a shingle worth counting.
-_LOCAL_REPEATS = 4
+_LOCAL_REPEATS = 3
 
 
 def _count_repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
