@@ -7,8 +7,8 @@ batch is reduced to one row per key, so the store sees one write per key.
 Two stores share that contract:
 
 * :class:`TableKeyValueStore` keeps every batch's writes as a parquet table
-  under a shared folder (one folder per batch id, written once) and
-  reads the store back as the last write per key. It runs anywhere Spark runs.
+  under a shared folder (one folder per checkpoint and batch id, written once)
+  and reads the store back as the last write per key. It runs anywhere Spark runs.
 * :class:`RedisKeyValueStore` pipelines ``HSET`` / ``SET ... EX`` per
   partition with one client per task. It needs the ``redis`` client package
   on the executors.
@@ -16,6 +16,8 @@ Two stores share that contract:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,25 @@ class TableKeyValueStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, records: DataFrame, batch_id: int, ttl_s: int | None = None) -> None:
-        """Write ``records`` (``name``, ``field``, ``value``) as batch ``batch_id``."""
-        out = records.select("name", "field", "value").withColumn("batch_id", F.lit(batch_id))
+    def write(self, records: DataFrame, batch_id: int, ttl_s: int | None = None,
+              checkpoint: str = "") -> None:
+        """Write ``records`` (``name``, ``field``, ``value``) as batch ``batch_id``.
+
+        A batch is written once per ``checkpoint``, the folder that its stream
+        counts batches in. A stream with a new checkpoint updates the store.
+        """
+        out = records.select("name", "field", "value").withColumn("written_at", F.current_timestamp())
         expires = (F.current_timestamp() + F.make_interval(secs=F.lit(ttl_s))
                    if ttl_s else F.lit(None).cast("timestamp"))
         out = out.withColumn("expires_at", expires)
-        write_once(out, f"{self.root}/batch_id={batch_id}")
+        run = hashlib.sha256(checkpoint.encode()).hexdigest()
+        write_once(out, f"{self.root}/run={run}/batch_id={batch_id}")
 
     def read(self, at=None) -> DataFrame:
         """The store's contents: the last write per (name, field), unexpired at ``at``."""
         writes = self.spark.read.parquet(self.root)
         last = writes.groupBy("name", "field").agg(
-            F.max_by(F.struct("value", "expires_at"), F.col("batch_id")).alias("w"))
+            F.max_by(F.struct("value", "expires_at"), F.struct("written_at", "batch_id")).alias("w"))
         now = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
         live = F.col("w.expires_at").isNull() | (F.col("w.expires_at") > now)
         return last.where(live).select("name", "field", F.col("w.value").alias("value"),
@@ -54,7 +62,8 @@ class RedisKeyValueStore:
     def __init__(self, host: str, port: int = 6379, password: str | None = None):
         self.host, self.port, self.password = host, port, password
 
-    def write(self, records: DataFrame, batch_id: int, ttl_s: int | None = None) -> None:
+    def write(self, records: DataFrame, batch_id: int, ttl_s: int | None = None,
+              checkpoint: str = "") -> None:
         host, port, password = self.host, self.port, self.password
 
         def send(rows):

@@ -10,11 +10,11 @@ upsert is one MERGE statement; this form needs only parquet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from sluice.sinks.files import write_once
+from sluice.sinks.files import path_missing, write_once
 
 
 def _version_path(path: str, version: int) -> str:
@@ -25,7 +25,9 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | No
     """Version ``version`` of the table, or None if it was never written."""
     try:
         return spark.read.parquet(_version_path(path, version))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return None
 
 
@@ -34,10 +36,14 @@ def upsert_version(spark: SparkSession, changes: DataFrame, path: str, keys: lis
     """Write version ``version``: the previous version with ``changes`` applied.
 
     ``changes`` has one row per changed key with the new row and a boolean
-    ``deleted`` column; deleted keys are removed, others replaced.
+    ``deleted`` column; deleted keys are removed, others replaced. Versions
+    start at 0. A later one whose predecessor is missing is an error, since it
+    would lose the table's other rows.
     """
     rows = changes.where(~F.col(deleted)).drop(deleted)
     previous = read_version(spark, path, version - 1) if version > 0 else None
+    if version > 0 and previous is None:
+        raise FileNotFoundError(f"{_version_path(path, version - 1)} is missing")
     if previous is None:
         table = rows
     else:

@@ -259,7 +259,8 @@ def skewed_order_counts_stream(spark: SparkSession, source: DataFrame, store: Ta
     counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("order_count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write(hash_records(batch, hash_name, "user_id", "order_count"), batch_id)
+        store.write(hash_records(batch, hash_name, "user_id", "order_count"), batch_id,
+                    checkpoint=checkpoint)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -281,7 +282,8 @@ def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKe
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         alerts = R.alert_records(R.latest_alert_per_user(R.risk_alerts(batch)))
-        store.write(key_records(alerts, "kv_key", "value"), batch_id, ttl_s=ALERT_TTL_S)
+        store.write(key_records(alerts, "kv_key", "value"), batch_id, ttl_s=ALERT_TTL_S,
+                    checkpoint=checkpoint)
 
     writer = (totals.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

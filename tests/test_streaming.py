@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import orders as P
@@ -140,6 +141,28 @@ def test_replayed_batch_leaves_store_unchanged(spark):
     assert spark.read.parquet(os.path.join(folder, "kv")).count() == 2
 
 
+def test_new_checkpoint_updates_existing_store(spark):
+    from sluice.sinks.kv import hash_records
+
+    store = TableKeyValueStore(spark, os.path.join(tempfile.mkdtemp(prefix="kv-"), "kv"))
+    for checkpoint, batch_id, count in (("a", 0, 3), ("a", 1, 4), ("b", 0, 9)):
+        counts = spark.createDataFrame([("u1", count)], "user_id string, n bigint")
+        store.write(hash_records(counts, "order_cnt", "user_id", "n"), batch_id, checkpoint=checkpoint)
+    assert [(r["field"], r["value"]) for r in store.read().collect()] == [("u1", "9")]
+
+
+def test_upsert_needs_the_version_before(spark):
+    from sluice.sinks.tables import read_version, upsert_version
+
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "table")
+    changes = spark.createDataFrame([(1, "a", False), (2, "b", False)], "id int, v string, deleted boolean")
+    upsert_version(spark, changes, path, ["id"], 0)
+    upsert_version(spark, changes.where("id = 2").withColumn("deleted", F.lit(True)), path, ["id"], 1)
+    assert [tuple(r) for r in read_version(spark, path, 1).collect()] == [(1, "a")]
+    with pytest.raises(FileNotFoundError):
+        upsert_version(spark, changes, path, ["id"], 3)
+
+
 def test_payment_stream_reports_metrics(spark, small_dir):
     source, folder = _replay(spark, small_dir, "payment_messages")
     store = TableKeyValueStore(spark, os.path.join(folder, "kv"))
