@@ -11,6 +11,11 @@ Matching runs in two steps, so that a large family of near copies costs about
 one comparison per member instead of one per pair. First every member of a
 shingle's list is compared with the list's smallest member. Then the pairs
 that are still in different components are compared.
+
+Every set also carries a sketch: one bit per slot, set if an odd number of its
+shingles falls there. Two sets differ in at least as many shingles as their
+sketches differ in bits, so most pairs of unlike documents end in the join that
+finds them.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +37,10 @@ from sluice.llm.words import NON_SPACE, mix, shingle_sets, text_pieces
 # A shingle is frequent if it makes up this share of all shingles, so at most a
 # million exist, and their broadcast table stays below 16 MB.
 FREQUENT_SHARE = 1e-6
-# Bits of the filter that picks the documents to verify: 8 MB at any corpus size.
-FILTER_BITS = 1 << 26
+# Bits of the filters that pick documents and shingles: 32 MB at any corpus size.
+FILTER_BITS = 1 << 28
+# A set's sketch, in columns of 64 bits.
+SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 # Repeats within one batch of rows that make a shingle worth counting.
 _LOCAL_REPEATS = 3
 
@@ -83,30 +92,72 @@ def _prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent:
     return found[:length]
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles per slot, as one 64-bit number per sketch column."""
+    slots = 64 * len(SKETCH)
+    counts = np.bincount((found % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 frequent) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_pieces(batch.column(1)):
-            counts, marks, prefix_marks, prefixes = [], [], [], []
+            counts, marks, prefix_marks, prefixes, sketches = [], [], [], [], []
             for found in shingle_sets(piece, NON_SPACE, size):
                 prefix = _prefix(found, frequent.value, percent) if len(found) else found
                 counts.append(len(found))
                 marks.append(mix(found).sum())
                 prefix_marks.append(mix(~prefix).sum())
                 prefixes.append(prefix)
+                sketches.append(_sketch(found))
             ends = np.cumsum([0] + [len(x) for x in prefixes]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(piece.row, len(counts)),
                 "n": np.array(counts, dtype=np.int64),
                 "mark": np.array(marks, dtype=np.uint64).view(np.int64),
                 "prefix_mark": np.array(prefix_marks, dtype=np.uint64).view(np.int64),
+                **{name: np.ascontiguousarray(part) for name, part in zip(SKETCH, np.array(sketches).T)},
                 "prefix": pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted) -> Iterator[pa.RecordBatch]:
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("slot")
+
+
+def _filter_of(slots: DataFrame) -> Broadcast:
+    """A filter of fixed size for all tasks, with the bit of every ``slot`` set.
+
+    Values that share a bit with a wanted one pass too, so whatever is filtered
+    must only cost time for values that no one asks for.
+    """
+    bits = (slots.groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("part"))
+            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")).collect())
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, found in bits:
+        filled[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    return slots.sparkSession.sparkContext.broadcast(filled)
+
+
+def _passes(wanted: Broadcast, slots: np.ndarray) -> np.ndarray:
+    return (wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
+                     shared: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """One row per leader and shingle of its prefix, for the ``shared`` shingles or all."""
+    for batch in batches:
+        batch = batch.filter(pa.array(_passes(leaders, batch.column(2).to_numpy())))
+        tokens, rows = batch.column(1).flatten(), pc.list_parent_indices(batch.column(1))
+        if shared is not None:
+            keep = pa.array(_passes(shared, tokens.to_numpy() & (FILTER_BITS - 1)))
+            tokens, rows = tokens.filter(keep), rows.filter(keep)
+        yield pa.record_batch({"leader": batch.column(0).take(rows), "token": tokens})
+
+
+def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slots = batch.column(2).to_numpy()
-        batch = batch.filter(pa.array((wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+        batch = batch.filter(pa.array(_passes(wanted, batch.column(2).to_numpy())))
         for piece in text_pieces(batch.column(1)):
             sets = list(shingle_sets(piece, NON_SPACE, size))
             ends = np.cumsum([0] + [len(x) for x in sets]).astype(np.int32)
@@ -115,24 +166,11 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted) -> Iterator[pa.R
                 "shingles": pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))})
 
 
-def _slot(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-
-
 def _shingles_of(wanted: DataFrame, documents: DataFrame, size: int) -> DataFrame:
-    """Full shingle sets of at least the documents whose ids are in ``wanted``.
-
-    The ids set bits in a filter of fixed size that goes to all tasks, so texts
-    are not shuffled. Ids that share a bit only add sets that no one asks for.
-    """
-    bits = (wanted.select(_slot("doc_id").alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("part"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")).collect())
-    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, found in bits:
-        filled[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    """Full shingle sets of at least the documents whose ids are in ``wanted``; texts are not shuffled."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return stored(documents.select("doc_id", "text", _slot("doc_id").alias("slot")).mapInArrow(
-        partial(_sets, size=size, wanted=documents.sparkSession.sparkContext.broadcast(filled)),
+    return stored(documents.select("doc_id", "text", _slot("doc_id")).mapInArrow(
+        partial(_sets, size=size, wanted=_filter_of(wanted.select(_slot("doc_id")))),
         f"doc_id {id_type}, shingles array<bigint>"), "shingle-sets")
 
 
@@ -141,6 +179,14 @@ def _similar(shared, left_size, right_size, percent: int):
     return 100 * shared >= percent * (left_size + right_size - shared)
 
 
+def _comparable(left: str, right: str, percent: int):
+    """Whether the sizes and sketches of two sets allow them to be similar; ``{}`` stands for a column."""
+    n, m = left.format("n"), right.format("n")
+    differing = " + ".join(f"bit_count({left.format(part)} ^ {right.format(part)})" for part in SKETCH)
+    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
+                  f" and {100 - percent} * ({n} + {m}) >= {100 + percent} * ({differing})")
+
+
 def _promising(shared: DataFrame, percent: int) -> DataFrame:
     """The pairs that can be similar, from one row per pair and shared prefix shingle.
 
@@ -185,29 +231,35 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     frequent = spark.sparkContext.broadcast(frequent_shingles(documents, size))
     signed = stored(documents.mapInArrow(
         partial(_signatures, size=size, percent=percent, frequent=frequent),
-        f"doc_id {id_type}, n bigint, mark bigint, prefix_mark bigint, prefix array<bigint>"), "signatures")
+        f"doc_id {id_type}, n bigint, mark bigint, prefix_mark bigint, "
+        f"{', '.join(f'{part} bigint' for part in SKETCH)}, prefix array<bigint>"), "signatures")
 
     # Equal texts, then groups of texts with equal prefix and size.
     classes = stored(signed.where("n > 0").groupBy("n", "mark", "prefix_mark")
-                     .agg(F.min("doc_id").alias("node")), "classes")
+                     .agg(F.min("doc_id").alias("node"), *(F.min(part).alias(part) for part in SKETCH)), "classes")
     groups = classes.groupBy("n", "prefix_mark").agg(
         F.min("node").alias("leader"), F.count(F.lit(1)).alias("members"))
-    members = classes.join(groups, ["n", "prefix_mark"]).select("leader", "node", "n", "members", "prefix_mark")
-    members = stored(members, "group-members")
-    tokens = (signed.join(members.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.col("doc_id").alias("leader"), F.explode("prefix").alias("token")))
-    shared = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1").select("token"))
-    lists = tokens.join(shared, "token").join(members, "leader").select(
-        "token", "node", "n", F.lit(False).alias("same_group"))
+    members = stored(classes.join(groups, ["n", "prefix_mark"]).select(
+        "leader", "node", "n", *SKETCH, "members", "prefix_mark"), "group-members")
+    leaders = _filter_of(members.select(_slot("leader")))
+
+    def prefix_shingles(shared):
+        return signed.select("doc_id", "prefix", _slot("doc_id")).mapInArrow(
+            partial(_prefix_shingles, leaders=leaders, shared=shared), f"leader {id_type}, token bigint")
+
+    shared = _filter_of(prefix_shingles(None).groupBy("token").agg(F.count(F.lit(1)).alias("lists"))
+                        .where("lists > 1").select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
+    lists = prefix_shingles(shared).join(members, "leader").select(
+        "token", "node", "n", *SKETCH, F.lit(False).alias("same_group"))
     inside = members.where("members > 1").select(
-        F.col("prefix_mark").alias("token"), "node", "n", F.lit(True).alias("same_group"))
+        F.col("prefix_mark").alias("token"), "node", "n", *SKETCH, F.lit(True).alias("same_group"))
     lists = stored(lists.union(inside), "shared-shingles")
 
-    sizes_fit = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n")).alias("head"))
-    near_head = (lists.join(heads, ["token", "same_group"])
-                 .select(F.col("head.node").alias("a"), F.col("node").alias("b"), "n", F.col("head.n").alias("m"))
-                 .where(sizes_fit & (F.col("a") != F.col("b"))).distinct())
+    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n", *SKETCH)).alias("head"))
+    near_head = stored(
+        lists.join(heads, ["token", "same_group"]).where(_comparable("{}", "head.{}", percent))
+        .select(F.col("head.node").alias("a"), F.col("node").alias("b"), "n", F.col("head.n").alias("m"))
+        .where("a != b").distinct(), "near-heads")
     listed = lists.select("token", "same_group", "node")
     near_head = (near_head.join(listed.withColumnRenamed("node", "a"), "a")
                  .join(listed.withColumnRenamed("node", "b"), ["b", "token", "same_group"]))
@@ -215,21 +267,24 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     reached = components(links, "a", "b")
 
     # Lists that still hold several components: compare the members outside the
-    # head's component with all members of other components.
+    # head's component with all members of other components. A list of two has
+    # no other pair than the one already compared.
     placed = (lists.join(reached, lists["node"] == reached["node"], "left")
-              .select("token", "same_group", lists["node"], "n",
+              .select("token", "same_group", lists["node"], "n", *SKETCH,
                       F.coalesce("component", lists["node"]).alias("component")))
     open_lists = placed.groupBy("token", "same_group").agg(
         F.min_by("component", "node").alias("main"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low != high").select("token", "same_group", "main")
+        F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where(
+        "low != high and members > 2").select("token", "same_group", "main")
     placed = stored(placed.join(open_lists, ["token", "same_group"]), "open-lists")
     outside = placed.where("component != main").select(
-        "token", "same_group", F.col("node").alias("other"), F.col("n").alias("m"),
-        F.col("component").alias("other_component"))
+        "token", "same_group", F.col("component").alias("other_component"),
+        F.struct("node", "n", *SKETCH).alias("other"))
     across = (placed.join(outside, ["token", "same_group"])
-              .where(sizes_fit & (F.col("component") != F.col("other_component"))
-                     & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("other"))))
-              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "n", "m", "same_group"))
+              .where("component != other_component and (component = main or node < other.node)")
+              .where(_comparable("{}", "other.{}", percent))
+              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"),
+                      "n", F.col("other.n").alias("m"), "same_group"))
     more = _verified(stored(_promising(across, percent), "cross-pairs"), documents, size, percent)
     reached = stored(components(links.union(more), "a", "b"), "components")
 
