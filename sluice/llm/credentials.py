@@ -9,11 +9,9 @@ made of words are no secrets by that test.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.store import with_fields
+from sluice.llm.tokens import broadcast_ranks, encoding_of
 from sluice.llm.words import byte_class, find_words, text_pieces
 
 KINDS = ("assign", "access", "hex", "random")
@@ -38,16 +37,9 @@ _RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_LENGTH)
 _RUN = byte_class((48, 57), (65, 90), (97, 122), (43, 43), (45, 45), (47, 47), (61, 61), (95, 95))
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPANS = "array<struct<kind:string, first:bigint, last:bigint>>"
 
 
-@cache
-def _encoding(ranks_file: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def looks_random(text: str, encoding: tiktoken.Encoding) -> bool:
     """Whether a string has letters and digits, and few characters per token."""
     if text.isalpha() or not any(c.isdigit() for c in text) or not any(c.isalpha() for c in text):
@@ -81,7 +73,7 @@ def find_in_text(text: str, runs: list[str], encoding: tiktoken.Encoding) -> lis
 
 
 def _find(batches: Iterator[pa.RecordBatch], ranks, mask: bool) -> Iterator[pa.RecordBatch]:
-    encoding = _encoding(ranks.value)
+    encoding = encoding_of(ranks.value)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())]))
     for batch in batches:
         kept = [c for c in batch.schema.names if c != "secrets" and (mask or c != "text")]
@@ -120,8 +112,7 @@ def find_secrets(documents: DataFrame, mask: bool = False, tokenizer_dir: str |
     the rank file ``byte_bpe_50k.tiktoken``, which is read here and broadcast
     (under 1 MB).
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = documents.sparkSession.sparkContext.broadcast(file.read())
+    ranks = broadcast_ranks(documents.sparkSession, tokenizer_dir)
     documents = documents.drop("secrets")
     columns = documents if mask else documents.drop("text")
     return documents.mapInArrow(partial(_find, ranks=ranks, mask=mask), with_fields(columns, f"secrets {_SPANS}"))

@@ -15,16 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.store import stored
+from sluice.llm.tokens import count_tokens
 
 # A leaf's documents are summed in this many ranges of their order.
 _RANGE_BITS = 12
 
 
-def estimated_tokens():
-    """Tokens of ``text`` at four bytes each, at least 1; null counts as 1."""
-    return F.greatest(F.lit(1), F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(1))).cast("bigint")
-
-
 def _range_of(place: str):
     return F.shiftright(place, 64 - _RANGE_BITS)
 
@@ -73,8 +69,8 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: DataFrame,
 
     ``levels`` are the tree's columns from the top; a null counts as an empty
     name. ``budget`` is in tokens, by default all tokens of the documents, and
-    ``tokens`` an expression for a document's tokens. No document is used more
-    than ``max_epochs`` times.
+    ``tokens`` an expression for a document's tokens; without it, those of
+    ``text`` are counted. No document is used more than ``max_epochs`` times.
 
     Returns the used documents with all their columns and ``epochs``, the
     number of times to use them; a column of that name is replaced. Repeated
@@ -84,9 +80,11 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: DataFrame,
     names = [f"_level{i}" for i in range(len(levels))]
     tagged = documents.select(
         "*", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in zip(levels, names)),
-        (estimated_tokens() if tokens is None else tokens).alias("_tokens"),
         F.xxhash64(F.lit(seed), F.col("doc_id")).alias("_place"))
-    ranges = stored(tagged.groupBy(*names, _range_of("_place").alias("_range"))
+    sizes = (count_tokens(tagged.select(*names, "_place", "text"), "_tokens") if tokens is None
+             else tagged.select(*names, "_place", tokens.alias("_tokens")))
+    sizes = stored(sizes, "token-counts")
+    ranges = stored(sizes.groupBy(*names, _range_of("_place").alias("_range"))
                     .agg(F.sum("_tokens").alias("_tokens")), "token-ranges")
     leaves = ranges.groupBy(*names).agg(F.sum("_tokens").cast("double").alias("tokens")).withColumn(
         "capacity", F.col("tokens") * max_epochs)
@@ -102,7 +100,7 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: DataFrame,
                   .where("before <= part and part < before + _tokens")
                   .select(*names, "_range", "whole", F.expr("part - before").alias("part")), "last-ranges")
     running = F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_place"))
-    ends = (tagged.select(*names, "_tokens", "_place").join(last, names)
+    ends = (sizes.join(last, names)
             .where(_range_of("_place") == F.col("_range")).withColumn("running", running)
             .where("running <= part").groupBy(*names).agg(F.max("_place").alias("end")))
     plan = stored(last.join(ends, names, "left").select(*names, "whole", "_range", "end"), "mix-plan")
@@ -122,15 +120,16 @@ def with_domain(documents: DataFrame) -> DataFrame:
     return documents.withColumn("domain", F.when(curated, "curated").otherwise("web"))
 
 
-def mix_documents(spark, documents: DataFrame, tables_dir: str) -> DataFrame:
+def mix_documents(spark, documents: DataFrame, tables_dir: str, tokens=None) -> DataFrame:
     """Mix documents by domain, language and source to the target weights."""
     weights = spark.range(1).select(F.explode(F.create_map(
         *(F.lit(x) for item in DOCUMENT_WEIGHTS.items() for x in item))).alias("path", "weight"))
-    return mix_sources(with_domain(documents), ["domain", "lang", "source"], weights)
+    return mix_sources(with_domain(documents), ["domain", "lang", "source"], weights, tokens=tokens)
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:
     """How often to use each document so that the training mix meets the target weights."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return mix_documents(spark, documents, tables_dir).select(
-        "doc_id", "domain", "lang", "source", estimated_tokens().alias("tokens"), "epochs")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
+    counted = stored(count_tokens(documents), "document-tokens")
+    return mix_documents(spark, counted, tables_dir, F.col("tokens")).select(
+        "doc_id", "domain", "lang", "source", "tokens", "epochs")

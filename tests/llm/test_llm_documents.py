@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, credentials, jaccard, licenses, mixing, quality
+from sluice.llm import contamination, credentials, jaccard, licenses, mixing, quality, tokens
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, found string, score string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -200,11 +200,32 @@ def test_mixed_sources_meet_their_budgets(spark):
     rng = random.Random(1)
     docs = table(spark, [prose(rng, rng.randrange(1, 50)) for _ in range(600)] + EMPTY)
     weights = spark.createDataFrame([("src0", 5.0), ("src1", 0.0)], "path string, weight double")
-    mixed = mixing.mix_sources(docs.withColumn("epochs", F.lit("old")), ["source"], weights, budget=6000, max_epochs=3)
+    size = F.greatest(F.lit(1), F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(1))).cast("bigint")
+    mixed = mixing.mix_sources(docs.withColumn("epochs", F.lit("old")), ["source"], weights, budget=6000, max_epochs=3, tokens=size)
     used = {r.source: (r.t, r.e) for r in mixed.groupBy("source").agg(
-        F.sum(mixing.estimated_tokens() * F.col("epochs")).alias("t"), F.max("epochs").alias("e")).collect()}
+        F.sum(size * F.col("epochs")).alias("t"), F.max("epochs").alias("e")).collect()}
     assert "src1" not in used and max(e for _, e in used.values()) <= 3
     assert used["src0"][0] == pytest.approx(3750, abs=60) and used["src2"][0] == pytest.approx(750, abs=60)
     everything = mixing.mix_sources(docs, ["lang", "source"], weights.limit(0))
     assert everything.columns == [*docs.columns, "epochs"]
     assert mixing.mix_sources(docs.limit(0), ["source"], weights).count() == 0
+
+
+def test_mix_counts_the_tokens_of_texts(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["the", "and", "people"], k=40)) if i % 2 else " ".join(f"{rng.random()}" for _ in range(8))
+             for i in range(400)] + [None, ""]
+    encoding = tokens.encoding_of(tokens.broadcast_ranks(spark).value)
+    sizes = [max(1, len(encoding.encode_ordinary(t or ""))) for t in texts]
+    docs = table(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "words").otherwise("numbers"))
+    assert {r.doc_id: r.tokens for r in tokens.count_tokens(docs).collect()} == dict(enumerate(sizes))
+    mixed = mixing.mix_sources(docs, ["lang"], spark.createDataFrame([], "path string, weight double"), budget=6000).collect()
+    used = [sum(sizes[r.doc_id] * r.epochs for r in mixed if r.lang == lang) for lang in ("words", "numbers")]
+    assert used == pytest.approx([3000, 3000], abs=max(sizes))
+
+
+def test_long_texts_are_counted_in_parts(spark):
+    encoding = tokens.encoding_of(tokens.broadcast_ranks(spark).value)
+    text = "some words,  and 12 more\n of them " * 8_000
+    assert tokens.token_count(text, encoding) == len(encoding.encode_ordinary(text))
+    assert tokens.token_count(" " * 1_000_000 + "x", encoding) > 0
