@@ -301,10 +301,16 @@ def document_similarity_classes(spark, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each similarity class (five-word shingles, Jaccard index of 0.8 or more).
+    """One row of each similarity class (five-word shingles, Jaccard index of 0.8 or more).
 
-    The document with the smallest id stays; documents without words all stay.
+    The row with the smallest ``doc_id`` stays, one without an id only where no
+    row of its class has one; of rows with the same id one stays. Rows without
+    words all stay.
     """
-    classes = similarity_classes(documents)
-    kept = classes.where("n_shingles = 0 or doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "row-classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (classes.where("n_shingles > 0").groupBy("component_id").agg(first.alias("first")).select("first._row")
+            .union(classes.where("n_shingles = 0").select("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -82,6 +82,15 @@ def test_one_document_of_each_class_stays(spark, family_texts):
     assert kept.columns == docs.columns
 
 
+def test_rows_without_id_and_repeated_rows_count_as_documents(spark):
+    texts = ["a b c d e f", "a b c d e f", "g h i j k l", "m n o p q r", "m n o p q r", None]
+    docs = table(spark, texts).withColumn("doc_id", F.expr("case when doc_id in (0, 2, 3, 4, 5) then null else doc_id end"))
+    repeated = table(spark, ["s t u v w x"], first=9)
+    kept = jaccard.keep_one_of_each_class(spark, docs.union(repeated).union(repeated), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, ""), (0, texts[2]), (0, texts[3]), (1, texts[1]), (9, "s t u v w x")]
+
+
 def plain_passages(text, items, size=10):
     words, hit, names = WORD.findall(lower(text or "")), set(), set()
     for name, item in items:
