@@ -34,6 +34,7 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_LENGTH)
+_PART = re.compile(r"[^/=]{%d,}" % MIN_RANDOM_LENGTH)
 _RUN = byte_class((48, 57), (65, 90), (97, 122), (43, 43), (45, 45), (47, 47), (61, 61), (95, 95))
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
@@ -49,6 +50,24 @@ def looks_random(text: str, encoding: tiktoken.Encoding) -> bool:
     return len(text) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(text))
 
 
+def random_spans(run: str, encoding: tiktoken.Encoding, at: int = 0) -> list[tuple[int, int]]:
+    """Start and end of what looks random in an unbroken string that begins at ``at``.
+
+    That is the whole string, or else its parts between "/" and "=", since the
+    ordinary words of a path hide a random key. What is left beside such a part
+    is tested again.
+    """
+    if len(run) < MIN_RANDOM_LENGTH:
+        return []
+    if looks_random(run, encoding):
+        return [(at, at + len(run))]
+    for part in _PART.finditer(run):
+        if len(part[0]) < len(run) and looks_random(part[0], encoding):
+            return [*random_spans(run[:part.start()], encoding, at), (at + part.start(), at + part.end()),
+                    *random_spans(run[part.end():], encoding, at + part.end())]
+    return []
+
+
 def find_in_text(text: str, runs: list[str], encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """``(first, kind number, last)`` of every secret in ``text``, in order.
 
@@ -64,11 +83,11 @@ def find_in_text(text: str, runs: list[str], encoding: tiktoken.Encoding) -> lis
             found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         if any(_HEX.search(run) for run in runs):
             found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        if any(looks_random(run, encoding) for run in runs):
+        if any(random_spans(run, encoding) for run in runs):
             known = sorted((a, b) for a, _, b in found)
             for m in _RANDOM.finditer(text):
-                if looks_random(m[0], encoding) and not any(a < m.end() and m.start() < b for a, b in known):
-                    found.append((m.start(), 3, m.end()))
+                found += [(start, 3, end) for start, end in random_spans(m[0], encoding, m.start())
+                          if not any(a < end and start < b for a, b in known)]
     return sorted(found)
 
 

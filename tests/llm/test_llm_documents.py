@@ -157,6 +157,18 @@ def test_secrets_equal_plain_patterns_and_random_strings_are_added(spark):
     assert random_strings == {5: "aGk3Zx9QpL2vTn8RwY4sKd7Jm5"}
 
 
+def test_random_keys_are_found_behind_long_paths(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    path = "https://hooks.example.com/example/services/incoming/webhook/messages/"
+    # Keys made up for the test.
+    keys = ["7" + "".join(rng.choices(letters, k=22)) + "x" for _ in range(200)]
+    docs = table(spark, [f"Send it to {path}{key} now" for key in keys] + [f"Send it to {path}latest-release-notes-2024/index now"])
+    masked = {r.doc_id: r.text for r in credentials.mask_document_secrets(spark, docs, "").collect()}
+    assert all(masked[i] == f"Send it to {path}[secret] now" or key not in masked[i] for i, key in enumerate(keys))
+    assert masked[len(keys)].endswith("latest-release-notes-2024/index now")
+
+
 def test_masked_documents_hold_no_secret(spark):
     docs = table(spark, CREDENTIAL_TEXTS + EMPTY)
     masked = credentials.mask_document_secrets(spark, docs, "")
