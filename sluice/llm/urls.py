@@ -3,7 +3,8 @@
 An address is expanded into every host suffix combined with every path prefix
 that a rule could name. The expressions meet the rules in an equi-join on a
 short hash prefix; the full digest then confirms a match, and the longest rule
-decides.
+decides. Addresses that no rule names are judged by the words of their host and
+the segments of their path.
 """
 
 from __future__ import annotations
@@ -19,9 +20,26 @@ _HASH_PREFIX = 8
 # Host, path and verdict of the rules for crawled pages.
 PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block")]
-# Advertising, betting, adult and spam sites, blocked where no rule above fits.
-UNWANTED_SITES = ["ads-track", "free-bets", "cheap-pills", "spam-farm", "casino-win", "adult-x"]
-UNWANTED_RULES = [(f"{site}.example.{top}", "/", "block") for site in UNWANTED_SITES for top in ("com", "net", "org")]
+# Words in the hosts of advertising, betting, adult and spam sites. With "*", a
+# term also fits at the beginning or end of a longer word, such as "bestcasino".
+_HOST_TERMS = """
+ad ads adclick adclicks adserver adservers adserving adtech adtrack adtracker adtracking *advert *adserv banners popads popunder *doubleclick
+bet bets betting bookie bookmaker bookmakers *casino *gambling gamble jackpot jackpots lottery *poker *roulette slots *sportsbook
+adult adults camgirls cams erotic erotica escort escorts fetish hentai milf naked nude nudes *porn sex sexy *sexcam webcams xxx
+*cialis *levitra pill pills steroids *viagra
+malware payday phishing spam spammer spammers warez
+""".split()
+# Whole path segments of such pages.
+_PATH_TERMS = """
+/adclick /ads /adserver /adverts /banners /betting /casino /cialis /escorts /gambling /poker /porn /roulette /slots /sportsbook /viagra /warez /xxx
+""".split()
+# Harmless pairs of host words.
+_HARMLESS_TERMS = """
+adult-education adult-learning adult-literacy adult-learners anti-spam no-spam stop-spam spam-filter anti-malware
+anti-phishing sex-education national-lottery
+""".split()
+UNWANTED_TERMS = [*((term, "block") for term in _HOST_TERMS + _PATH_TERMS), *((term, "allow") for term in _HARMLESS_TERMS)]
+_MIN_AFFIX = 4
 
 
 def url_host(url: str) -> Column:
@@ -41,6 +59,33 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def term_table(spark: SparkSession, terms: Iterable[tuple[str, str]]) -> DataFrame:
+    """Terms as a table with ``term`` and ``verdict``."""
+    return spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(t).alias("term"), F.lit(v).alias("verdict")) for t, v in terms))))
+
+
+def match_terms(places: DataFrame, terms: DataFrame) -> DataFrame:
+    """The verdict of the longest term in each distinct ``host, path`` of ``places`` that has one.
+
+    A term is a host's word, or two with "-" between them; "*" and the beginning
+    or end of a run of letters in the host; or "/" and a whole path segment, A-Z lower-cased.
+    Returns ``host, path, verdict``.
+    """
+    words = F.filter(F.split("host", "[^a-z0-9]+"), lambda w: w != "")
+    pairs = F.transform(words, lambda w, i: F.concat_ws("-", w, F.get(words, i + 1)))
+    sizes = lambda w: F.when(F.length(w) >= _MIN_AFFIX, F.sequence(F.lit(_MIN_AFFIX), F.length(w))).otherwise(F.array().cast("array<int>"))
+    letters = F.filter(F.split("host", "[^a-z]+"), lambda w: w != "")
+    affixes = F.flatten(F.transform(letters, lambda w: F.flatten(F.transform(sizes(w), lambda n: F.array(
+        F.concat(F.lit("*"), F.substring(w, F.lit(1), n)), F.concat(F.lit("*"), F.substring(w, F.length(w) - n + 1, n)))))))
+    segments = F.transform(F.split(F.translate("path", _UPPER, _LOWER), "/"), lambda s: F.concat(F.lit("/"), s))
+    expressions = (places.select("host", "path").distinct()
+                   .select("host", "path", F.explode(F.array_distinct(F.concat(words, pairs, affixes, segments))).alias("found"))
+                   .select("host", "path", F.sha2("found", 256).alias("digest")).withColumn("short", F.left("digest", F.lit(_HASH_PREFIX))))
+    known = terms.withColumn("term_digest", F.sha2("term", 256)).withColumn("short", F.left("term_digest", F.lit(_HASH_PREFIX)))
+    return (expressions.join(known, "short").where("digest = term_digest").groupBy("host", "path")
+            .agg(F.max_by("verdict", F.struct(F.length("term"), F.col("verdict"))).alias("verdict")))
+
+
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule for each distinct ``host, path`` of ``places`` that has one.
 
@@ -68,24 +113,29 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
             .groupBy("host", "path").agg(best.alias("best")).select("host", "path", "best.*"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: DataFrame | None = None, terms: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits ``url``, and a ``verdict``.
 
-    Where none of ``rules`` fits, ``rule`` is null, and the address is blocked
-    if one of ``unwanted`` fits, else allowed. A null address or one without
+    Where none of ``rules`` fits, ``rule`` is null, and the verdict is that of
+    ``unwanted``, a block list in the form of ``rules``, else that of ``terms``,
+    else "allow". A null address or one without
     ``://`` has an empty host and path and is allowed. All rows and other
     columns are kept; columns with these four names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host("url"), "path": url_path("url")})
     places = pages.select("host", "path")
     ruled = match_rules(places, rules).withColumnRenamed("verdict", "ruled")
-    spam = match_rules(places, unwanted).select("host", "path", F.col("verdict").alias("fallback"))
-    return (pages.join(ruled.join(spam, ["host", "path"], "full"), ["host", "path"], "left")
-            .withColumn("verdict", F.coalesce("ruled", "fallback", F.lit("allow")))
+    verdicts = ["ruled"]
+    for name, match, table in (("listed", match_rules, unwanted), ("termed", match_terms, terms)):
+        if table is not None:
+            ruled = ruled.join(match(places, table).select("host", "path", F.col("verdict").alias(name)), ["host", "path"], "full")
+            verdicts.append(name)
+    return (pages.join(ruled, ["host", "path"], "left")
+            .withColumn("verdict", F.coalesce(*verdicts, F.lit("allow")))
             .select(*pages.columns, "rule", "verdict"))
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the address of every page."""
+def page_verdicts(spark: SparkSession, tables_dir: str, unwanted: DataFrame | None = None) -> DataFrame:
+    """Judge the address of every page, by the block list ``unwanted`` too where one is given."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, rule_table(spark, PAGE_RULES), rule_table(spark, UNWANTED_RULES)).drop("url")
+    return judge_urls(pages, rule_table(spark, PAGE_RULES), unwanted, term_table(spark, UNWANTED_TERMS)).drop("url")

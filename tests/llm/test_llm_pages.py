@@ -70,7 +70,8 @@ def test_url_rules_equal_plain_rules(spark):
     paths = ["", "/", "/en", "/en/", "/en/1/2/3?x=/es/", "/es/#a", "//en/", "/EN/", "?/en/"]
     rows = [(f"https://{h}{p}", None) for h in hosts for p in paths] + [(None, None), ("", None), ("no address", None), ("a://b://c.com/en/", None)]
     table = pages(spark, rows)
-    found = urls.judge_urls(table.union(table), urls.rule_table(spark, urls.PAGE_RULES), urls.rule_table(spark, urls.UNWANTED_RULES)).collect()
+    unwanted = urls.rule_table(spark, [("spam-farm.example.org", "/", "block")])
+    found = urls.judge_urls(table.union(table), urls.rule_table(spark, urls.PAGE_RULES), unwanted).collect()
     assert len(found) == 2 * len(rows)
     for r in found:
         url = rows[r.page_id][0] or ""
@@ -82,6 +83,17 @@ def test_url_rules_equal_plain_rules(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict), url
 
 
+def test_unwanted_sites_show_by_their_words(spark):
+    expected = {
+        "https://www.lucky-casino.test/": "block", "http://bestcasino24.test": "block", "https://a.test/News/XXX/1": "block",
+        "https://cheap-viagra.test/a?b": "block", "https://ads.b.test/x": "block", "https://adult-education.test/": "allow",
+        "https://sussex.test/casino-royale-review": "allow", "https://loads.test/a": "allow", "https://listed.test/a": "block"}
+    table = pages(spark, [(url, None) for url in expected])
+    found = urls.judge_urls(table, urls.rule_table(spark, urls.PAGE_RULES), urls.rule_table(spark, [("listed.test", "/", "block")]),
+                            urls.term_table(spark, urls.UNWANTED_TERMS)).collect()
+    assert {list(expected)[r.page_id]: r.verdict for r in found} == expected
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(700, 24))
