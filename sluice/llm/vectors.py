@@ -2,8 +2,9 @@
 
 Every shard's graph is searched for every vector. A beam is widened while it
 comes back half full of links, and for all vectors of a task until a brute-force
-audit of some of them finds enough of their links. Every link is verified in
-double precision.
+audit finds enough links of the average vector, apart for vectors with few and
+with many. Where wide beams still miss too many, all vectors are compared by
+matrix products. Every link is verified in double precision.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from sluice.llm.store import stored
 # Vectors per graph, and per block of queries that meets a graph in one task.
 SHARD_VECTORS, QUERY_BLOCK = 100_000, 20_000
 MIN_SHARDS = 4
-BEAM = 24
+BEAM, MAX_BEAM = 24, 768
 AUDITED, MIN_RECALL = 256, 0.98
 _STEP = 1024
 
@@ -65,6 +67,40 @@ def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, width: int
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
 
 
+def _compared(exact: np.ndarray, queries: np.ndarray, cosine: float):
+    """Query and node of every link, by comparing each query with each node."""
+    found = [np.nonzero(queries[at:at + AUDITED] @ exact.T >= cosine) for at in range(0, len(queries), AUDITED)]
+    return tuple(np.concatenate([part[i] + (0 if i else at * AUDITED) for at, part in enumerate(found)]) for i in (0, 1))
+
+
+def _recall(links: tuple[np.ndarray, np.ndarray], exact: np.ndarray, queries: np.ndarray, own: np.ndarray, cosine: float) -> float:
+    """The share of its links that the average vector with links has in ``links``.
+
+    ``own`` is each query's own node, or -1; it is no link. Vectors found with
+    few links, with many and with none are sampled apart. Those wrongly found
+    with none count among those with few, and the lower of the two shares is
+    the result, so that a large group cannot hide what small ones miss.
+    """
+    query, node = links
+    count = np.bincount(query[own[query] != node], minlength=len(queries))
+    few, many, none = (np.flatnonzero(x) for x in ((count > 0) & (count <= BEAM // 2), count > BEAM // 2, count == 0))
+
+    def audit(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        some = rows[np.linspace(0, len(rows) - 1, min(AUDITED, len(rows))).astype(int)]
+        near = queries[some] @ exact.T >= cosine
+        at = np.flatnonzero(own[some] >= 0)
+        near[at, own[some][at]] = False
+        return count[some], near.sum(1)
+
+    shares = []
+    for rows, missed in ((few, none), (many, none[:0])):
+        got, real = audit(rows)
+        lost = len(missed) * (audit(missed)[1] > 0).mean() if len(missed) else 0.0
+        if len(rows) + lost:
+            shares.append(len(rows) * (got / np.maximum(real, 1)).mean() / (len(rows) + lost) if len(rows) else 0.0)
+    return min(shares, default=1.0)
+
+
 def _smallest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes ``0 .. size - 1``, the smallest node linked to each, directly or not."""
     label = np.arange(size)
@@ -87,11 +123,15 @@ def _search(graphs: pa.Table, vectors: pa.Table, cosine: float) -> pa.Table:
     graph = hnsw.Graph.from_bytes(graphs["graph"][0].as_py())
     exact = np.frombuffer(graphs["exact"][0].as_py()).reshape(len(graph.vectors), -1)
     queries, width = unit_vectors(vectors["embedding"]), BEAM
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    wanted = int((queries[audited] @ exact.T >= cosine).sum())
-    while width < len(exact) and len(_links(graph, exact, queries[audited], width, cosine)[0]) < MIN_RECALL * wanted:
-        width *= 2
-    query, node = _links(graph, exact, queries, width, cosine)
+    own = pc.index_in(vectors["vec_id"].combine_chunks(), graphs["ids"].combine_chunks().flatten()).fill_null(-1).to_numpy(zero_copy_only=False)
+    links = _links(graph, exact, queries, width, cosine)
+    while _recall(links, exact, queries, own, cosine) < MIN_RECALL:
+        width *= 4
+        if width > min(MAX_BEAM, len(exact)):
+            links = _compared(exact, queries, cosine)
+            break
+        links = _links(graph, exact, queries, width, cosine)
+    query, node = links
     # Number the vectors of both sides by id, so that equal ids are one node.
     ids = pa.chunked_array([vectors["vec_id"].combine_chunks(), graphs["ids"].combine_chunks().flatten()]).combine_chunks()
     coded = ids.dictionary_encode()

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import page_text, urls, vectors, warc
@@ -119,6 +120,26 @@ def test_vector_links_equal_all_pairs(spark):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_small_groups_are_found_beside_a_large_one(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    large = rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.02
+    small = np.repeat(rng.normal(size=(100, 16)), 2, axis=0) + rng.normal(size=(200, 16)) * 0.01
+    points = np.concatenate([large, small])
+    plain = vectors._links
+
+    def without_small_groups(graph, exact, queries, width, cosine):
+        query, node = plain(graph, exact, queries, width, cosine)
+        keep = np.bincount(query, minlength=len(queries))[query] > 10
+        return query[keep], node[keep]
+
+    monkeypatch.setattr(vectors, "_links", without_small_groups)
+    ids = pa.table({"vec_id": np.arange(len(points)), "embedding": points.tolist()})
+    graphs = vectors._build((pa.scalar(16), pa.scalar(0)), ids)
+    found = vectors._search(graphs, ids, 0.95).to_pydict()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert dict(zip(found["vec_id"], found["links"])) == dict(enumerate((unit @ unit.T >= 0.95).sum(1) - 1))
+
+
 def test_components_of_long_chains_and_stars(spark):
     from sluice.llm.components import components
     ids = list(range(60))
