@@ -3,7 +3,8 @@
 A page is cut into blocks at its block-level tags. The first pass decides the
 clear cases: blocks in menus, footers, adverts and the like, and blocks that are
 mostly links, are boilerplate; blocks with enough text and stop words are
-content. The second pass gives every undecided short block the label of its
+content. A form or a name such as "sidebar" marks nothing where it wraps the page's
+own article or most of its text. The second pass gives every undecided short block the label of its
 nearest decided neighbours.
 """
 
@@ -47,7 +48,7 @@ form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup o
 td tfoot th thead title tr ul
 """.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer head header menu nav".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
 # Names in class, id and role attributes that mark boilerplate.
 _BOILERPLATE_NAMES = re.compile(
@@ -57,6 +58,18 @@ _BOILERPLATE_NAMES = re.compile(
     r"""toolbar|widget|complementary|contentinfo|search)(?![a-z])""", re.IGNORECASE)
 
 
+_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """What may mark an element as boilerplate: being a form, and the words of its names that say so."""
+    found = {"<form>"} if tag == "form" else set()
+    if "=" in attributes and tag not in ("html", "body", *_CONTENT_TAGS) and _BOILERPLATE_NAMES.search(attributes):
+        words = {word for value in _VALUES.findall(attributes) for word in "".join(value).split()}
+        found |= {word for word in words if _BOILERPLATE_NAMES.search(f'class="{word}"')} or {attributes}
+    return frozenset(found)
+
+
 class Block(NamedTuple):
     """Text between two block-level tags, its share in links, and where it stands."""
 
@@ -75,6 +88,8 @@ def split_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = links = contents = at = 0
     open_tags: list[tuple[str, bool, int]] = [("", False, 0)]
+    marks: list[frozenset[str]] = [frozenset()]
+    marked_by: list[frozenset[str]] = []
 
     def flush() -> None:
         nonlocal linked
@@ -82,6 +97,7 @@ def split_blocks(page: str) -> list[Block]:
         if text:
             size = sum(len(part.strip()) for part in parts)
             blocks.append(Block(text, linked / max(1, size), *open_tags[-1][1:]))
+            marked_by.append(marks[-1])
         parts.clear()
         linked = 0
 
@@ -111,26 +127,49 @@ def split_blocks(page: str) -> list[Block]:
                 if open_tags[depth][0] == tag:
                     if tag not in _BLOCKS:
                         flush()
-                    del open_tags[depth:]
+                    del open_tags[depth:], marks[depth:]
                     break
             continue
         if tag in _BLOCKS and open_tags[-1][0] == "p":
             open_tags.pop()
+            marks.pop()
         if tag == "body":
-            del open_tags[1:]
-        marked = tag in _BOILERPLATE_TAGS or tag not in ("html", "body", *_CONTENT_TAGS) and (
-            "=" in token["attributes"] and bool(_BOILERPLATE_NAMES.search(token["attributes"])))
-        if tag in _BLOCKS or marked:
-            if marked and tag not in _BLOCKS:
+            del open_tags[1:], marks[1:]
+        marked, names = tag in _BOILERPLATE_TAGS, _marks(tag, token["attributes"])
+        if tag in _BLOCKS or marked or names:
+            if (marked or names) and tag not in _BLOCKS:
                 flush()
             _, inside, content = open_tags[-1]
             if tag in _CONTENT_TAGS and not content:
                 contents += 1
                 content = contents
             open_tags.append((tag, inside or marked, content))
+            marks.append(marks[-1] | names if names else marks[-1])
     add(page[at:])
     flush()
-    return blocks
+    return _without_marked(blocks, marked_by) if any(marked_by) else blocks
+
+
+def _without_marked(blocks: list[Block], marked_by: list[frozenset[str]]) -> list[Block]:
+    """Make blocks boilerplate by the marks around them, except by marks that wrap the page's own text.
+
+    Such a mark holds an article or main element or most of the page's dense
+    text, while no such element stands outside all marks. Marks are judged in
+    the order of their dense text, the largest first.
+    """
+    inside = [(len(block.text) if first_pass(block) else 0, block.content > 0, marks)
+              for block, marks in zip(blocks, marked_by) if not block.boilerplate]
+    sizes: dict[str, int] = {}
+    for size, _, marks in inside:
+        for mark in sorted(marks):
+            sizes[mark] = sizes.get(mark, 0) + size
+    total, free = sum(size for size, _, _ in inside), set()
+    for mark in sorted(sizes, key=lambda m: (-sizes[m], m)):
+        if any(content and marks <= free for _, content, marks in inside):
+            break
+        if 2 * sizes[mark] > total or any(content and mark in marks for _, content, marks in inside):
+            free.add(mark)
+    return [block._replace(boilerplate=block.boilerplate or not marks <= free) for block, marks in zip(blocks, marked_by)]
 
 
 def first_pass(block: Block) -> bool | None:

@@ -32,6 +32,10 @@ TEXT = "The first paragraph is about the history of a town and its people.\nShor
     (f"<main>{ARTICLE}<form>Your name <input></form><aside><p>By the way, this is an aside of the page and not in the text.</p></aside></main>", TEXT),
     ("<div><a href=1>One of the links in the list of all links</a></div>", ""),
     ("<p title='a > b'>1 < 2 and that is the whole of it for us</p><!-- no <p>text</p> --><p unfinished", "1 < 2 and that is the whole of it for us"),
+    ("<div class='ad'>This is one of the best offers of the year for you.</div><article><p>Short.</p></article>", "Short."),
+    (f"<form id='aspnetForm'><div class='menu'>Home</div><div>{ARTICLE}</div></form>", TEXT),
+    (f"<div class='layout has-sidebar'><article>{ARTICLE}</article><div class='sidebar'><p>This is one of the notes at the side of the page and not in it.</p></div></div>", TEXT),
+    (f"<div class='elementor-widget a'><p>{TEXT[:66]}</p></div><div class='elementor-widget b'><p>{TEXT[:66]}</p></div>", f"{TEXT[:66]}\n{TEXT[:66]}"),
     ("plain", "plain"), (None, ""), ("", ""), ("<" * 50_000, "<" * 50_000), ("<a " * 50_000, ""),
 ])
 def test_main_text(page, text):
