@@ -70,6 +70,43 @@ _FORMS = [
     ("terms", "(?:terms of|subject to|governed by|see) (?:the )?{}", 3, 0.9),
     ("mention", "{}", 2, 0.7),
 ]
+# Short names that stand for a licence by themselves: label, keyword, pattern.
+_SHORT_NAMES = [
+    *((f"{name}{label}", name, f"{name} ?(?:version |v ?)?{version}" if version else name)
+      for name, versions in (("agpl", ("3", "1")), ("gpl", ("3", "2", "1")), ("lgpl", ("3", "2 1", "2")), ("mpl", ("2 0", "1 1")))
+      for version, label in (*((v, f"-{v.removesuffix(' 0').replace(' ', '.')}") for v in versions), ("", "")) if version or name != "mpl"),
+    *((f"bsd-{n}.clause", "bsd", f"bsd {n} clause(?: licen[cs]e)?|{n} clause bsd(?: licen[cs]e)?") for n in (2, 3, 4)),
+    *((f"apache-{v.replace(' ', '.')}", "apache", f"apache ?(?:version |v ?)?{v}(?: 0)? licen[cs]e") for v in ("2", "1 1")),
+    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
+]
+# Names that only stand for a licence where a work is put under them.
+_GRANTED_NAMES = [("apache-2", "apache", "apache ?(?:version |v ?)?2(?: 0)?"), ("mit", "mit", "mit"), ("bsd", "bsd", "bsd"), ("isc", "isc", "isc")]
+# Sentences of the licence texts: label, keyword, pattern.
+_SENTENCES = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3.clause", "endorse", "neither the names? of (?:[^ ]+ ){1,20}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4.clause", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache-2", "applicable", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2", "contributor", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("gpl-2", "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3", "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change all versions of a program"),
+    ("lgpl-2.1", "guarantee", "the gnu general public licenses are intended to guarantee your freedom to share and change free software"),
+    ("lgpl-3", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("agpl-3", "cooperation", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("mpl-2", "source", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", "accompanying", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("gfdl", "textbook", "to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("ms-pl", "governs", "this license governs use of the accompanying software if you use the software you accept this license"),
+    ("artistic", "package", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("ofl", "collaborative", "to stimulate worldwide development of collaborative font projects"),
+    ("psf", "licensee", "psf is making python available to licensee on an as is basis"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "waived", "has waived all copyright and related or neighboring rights"),
+]
 # Notices that name no licence: label, keyword, pattern, priority, weight.
 _NOTICES = [
     ("all-rights-reserved", "reserved", "all rights reserved", 1, 0.6),
@@ -95,7 +132,8 @@ def _pattern(text: str) -> re.Pattern:
 def signature_rules() -> dict[str, list[Rule]]:
     """All rules by the keyword that a text must contain for them to be tried.
 
-    Each licence gets one rule for every form, with every version and without.
+    Each licence gets one rule for every form, with every version and without,
+    and one for each characteristic sentence of its text.
     """
     rules: dict[str, list[Rule]] = {}
     for phrase, label in PHRASES.items():
@@ -115,6 +153,13 @@ def signature_rules() -> dict[str, list[Rule]]:
             for gate, name in (("cc", f"cc (?:{short})"), ("commons", f"creative commons (?:{long})")):
                 gate = "spdx" if form == "identifier" else gate
                 rules.setdefault(gate, []).append(Rule(label, _pattern(around.format(name)), priority, weight))
+    for names, forms in ((_SHORT_NAMES, _FORMS), (_GRANTED_NAMES, _FORMS[:1])):
+        for label, keyword, name in names:
+            for form, around, priority, weight in forms:
+                if form != "identifier":
+                    rules.setdefault(keyword, []).append(Rule(label, _pattern(around.format(f"(?:{name})")), priority, weight))
+    for label, keyword, text in _SENTENCES:
+        rules.setdefault(keyword, []).append(Rule(label, _pattern(text), 4, 0.97))
     for label, keyword, text, priority, weight in _NOTICES:
         rules.setdefault(keyword, []).append(Rule(label, _pattern(text), priority, weight))
     return rules

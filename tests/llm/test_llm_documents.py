@@ -188,6 +188,17 @@ def test_licenses_report_phrases_and_drop_contained_detections(spark):
     assert labels == [["mit"], ["apache-2"], ["cc-by-nc"], ["gpl-3"], [], ["all-rights-reserved"]] + [[]] * len(EMPTY)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\")", "mit"),
+    ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software", "bsd-3.clause"),
+    ("licensed under the GPL", "gpl"), ("GPLv3", "gpl-3"), ("LGPL v2.1", "lgpl-2.1"), ("BSD 3-Clause License", "bsd-3.clause"),
+    ("Apache 2.0 license", "apache-2"), ("Licensed under Apache 2.0", "apache-2"), ("CC0", "cc0"), ("MPL-2.0", "mpl-2"),
+    ("Apache 2.0 was a web server", None), ("She went to MIT", None)])
+def test_licence_texts_and_short_names(text, label):
+    assert {found[2] for found in licenses.detect(text)[1]} == ({label} if label else set())
+
+
 def test_quality_classifier_learns_bad_passages_from_document_labels(spark):
     rng = random.Random(9)
     texts, labels = list(EMPTY), []
