@@ -55,7 +55,10 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 10, max_document
              .where(F.length("_key") >= min_length)
              .select("doc_id", "_mark", "_at", F.xxhash64("_key").alias("_high"),
                      F.xxhash64(F.lit("low"), "_key").alias("_low")))
-    dropped = (lines.join(repeated_lines(lines, max_documents), ["_high", "_low"]).where("doc_id != _first")
+    # As one struct, the hashes are no key by which the counts are already dealt, so
+    # Spark shuffles both sides for this join and can split a very common line over tasks.
+    repeated = repeated_lines(lines, max_documents).select(F.struct("_high", "_low").alias("_line"), "_first")
+    dropped = (lines.join(repeated, F.struct("_high", "_low") == F.col("_line")).where("doc_id != _first")
                .groupBy("doc_id", "_mark").agg(F.collect_set("_at").alias("_dropped")))
     split = (documents.withColumn("_mark", mark).join(dropped, ["doc_id", "_mark"], "left")
              .withColumn("_lines", _lines(F.col("text")))
