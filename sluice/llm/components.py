@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.store import stored
+from sluice.llm.store import discard, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     marks = (F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
     before = edges.agg(*marks).first()
     while before[0]:
-        edges = stored(_small_star(_large_star(edges)), "stars")
+        earlier, edges = edges, stored(_small_star(_large_star(edges)), "stars")
+        discard(earlier)
         after = edges.agg(*marks).first()
         if after == before:
             break

@@ -7,15 +7,18 @@ shingle are compared. Documents with the same prefix and size form a group and
 are matched as one; groups are then expanded to their distinct members, which
 are verified on their full sets.
 
+Documents that share a passage share all its shingles. They are compared only at
+the first of them: a pair whose prefixes also agree in the shared shingle just
+before is found there, and a shingle that always follows the same one is left out.
+
 Matching runs in two steps, so that a large family of near copies costs about
 one comparison per member instead of one per pair. First every member of a
 shingle's list is compared with the list's smallest member. Then the pairs
 that are still in different components are compared.
 
-Every set also carries a sketch: one bit per slot, set if an odd number of its
+Every set also has a sketch: one bit per slot, set if an odd number of its
 shingles falls there. Two sets differ in at least as many shingles as their
-sketches differ in bits, so most pairs of unlike documents end in the join that
-finds them.
+sketches differ in bits, so most pairs of unlike documents need no full sets.
 """
 
 from __future__ import annotations
@@ -31,16 +34,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
-from sluice.llm.store import stored
+from sluice.llm.store import discard, stored
 from sluice.llm.words import NON_SPACE, mix, shingle_sets, text_pieces
 
-# A shingle is frequent if it makes up this share of all shingles, so at most a
-# million exist, and their broadcast table stays below 16 MB.
-FREQUENT_SHARE = 1e-6
+# So many of the most frequent shingles are ordered by their counts; their broadcast
+# table stays below 16 MB.
+FREQUENT_SHINGLES = 1_000_000
 # Bits of the filters that pick documents and shingles: 32 MB at any corpus size.
 FILTER_BITS = 1 << 28
-# A set's sketch, in columns of 64 bits.
-SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
+# The shortest sketch, in words of 64 bits. Longer ones have at least a bit for every two shingles.
+_SKETCH_WORDS = 4
 # Repeats within one batch of rows that make a shingle worth counting.
 _LOCAL_REPEATS = 3
 
@@ -58,9 +61,7 @@ def _count_repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
             continue
         tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
         often = counts >= _LOCAL_REPEATS
-        yield pa.record_batch({
-            "token": pa.array(np.append(tokens[often].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True)),
-            "seen": np.append(counts[often], counts.sum()).astype(np.int64)})
+        yield pa.record_batch({"token": tokens[often].view(np.int64), "seen": counts[often].astype(np.int64)})
 
 
 def frequent_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +74,12 @@ def frequent_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.n
     counts = stored(documents.select("text").mapInArrow(
         partial(_count_repeats, size=size), "token bigint, seen bigint")
         .groupBy("token").agg(F.sum("seen").alias("seen")), "shingle-counts")
-    total = counts.where("token is null").agg(F.sum("seen")).first()[0] or 0
-    rows = counts.where(F.col("token").isNotNull() & (F.col("seen") >= total * FREQUENT_SHARE)).toPandas()
+    # The smallest count that few enough shingles reach, to within a twentieth.
+    steps = counts.groupBy(F.floor(F.log("seen") * 20).alias("step")).count().orderBy(F.desc("step")).collect()
+    fits = [step for step, total in zip([row["step"] for row in steps], np.cumsum([row["count"] for row in steps]))
+            if total <= FREQUENT_SHINGLES]
+    rows = counts.where(F.floor(F.log("seen") * 20) >= (fits[-1] if fits else float("inf"))).toPandas()
+    discard(counts)
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], rows["seen"].to_numpy(np.int64)[order]
@@ -93,8 +98,8 @@ def _prefix(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent:
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles per slot, as one 64-bit number per sketch column."""
-    slots = 64 * len(SKETCH)
+    """The parity of the number of shingles per slot, in words of 64 bits."""
+    slots = 64 * max(_SKETCH_WORDS, 1 << (len(found) // 128).bit_length())
     counts = np.bincount((found % np.uint64(slots)).astype(np.int64), minlength=slots)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
@@ -117,7 +122,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 "n": np.array(counts, dtype=np.int64),
                 "mark": np.array(marks, dtype=np.uint64).view(np.int64),
                 "prefix_mark": np.array(prefix_marks, dtype=np.uint64).view(np.int64),
-                **{name: np.ascontiguousarray(part) for name, part in zip(SKETCH, np.array(sketches).T)},
+                "sketch": pa.ListArray.from_arrays(
+                    np.cumsum([0] + [len(x) for x in sketches]).astype(np.int32), np.concatenate(sketches)),
                 "prefix": pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64))})
 
 
@@ -145,14 +151,21 @@ def _passes(wanted: Broadcast, slots: np.ndarray) -> np.ndarray:
 
 def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
                      shared: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """One row per leader and shingle of its prefix, for the ``shared`` shingles or all."""
+    """One row per leader and shingle of its prefix, for the ``shared`` shingles or all.
+
+    ``before`` is the leader's shingle just before, null for its first.
+    """
     for batch in batches:
         batch = batch.filter(pa.array(_passes(leaders, batch.column(2).to_numpy())))
         tokens, rows = batch.column(1).flatten(), pc.list_parent_indices(batch.column(1))
         if shared is not None:
             keep = pa.array(_passes(shared, tokens.to_numpy() & (FILTER_BITS - 1)))
             tokens, rows = tokens.filter(keep), rows.filter(keep)
-        yield pa.record_batch({"leader": batch.column(0).take(rows), "token": tokens})
+        place, owner = tokens.to_numpy(), rows.to_numpy()
+        first = np.ones(len(place), dtype=bool)
+        first[1:] = owner[1:] != owner[:-1]
+        yield pa.record_batch({"leader": batch.column(0).take(rows), "token": tokens,
+                               "before": pa.array(np.roll(place, 1), mask=first)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -180,35 +193,37 @@ def _similar(shared, left_size, right_size, percent: int):
 
 
 def _comparable(left: str, right: str, percent: int):
-    """Whether the sizes and sketches of two sets allow them to be similar; ``{}`` stands for a column."""
-    n, m = left.format("n"), right.format("n")
-    differing = " + ".join(f"bit_count({left.format(part)} ^ {right.format(part)})" for part in SKETCH)
-    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
-                  f" and {100 - percent} * ({n} + {m}) >= {100 + percent} * ({differing})")
+    """Whether two sets are close enough in size to be similar; the arguments name the columns."""
+    return F.expr(f"100 * least({left}, {right}) >= {percent} * greatest({left}, {right})")
 
 
-def _promising(shared: DataFrame, percent: int) -> DataFrame:
-    """The pairs that can be similar, from one row per pair and shared prefix shingle.
+def _differing(x: str, y: str) -> str:
+    """SQL for the number of bits in which two sketches differ; a longer one is folded to the other's length."""
+    def folded(a, b):
+        return (f"if(size({a}) > size({b}), zip_with(slice({a}, 1, size({b})), slice({a}, size({b}) + 1, size({b})), "
+                f"(p, q) -> p ^ q), {a})")
+    return f"aggregate(zip_with({folded(x, y)}, {folded(y, x)}, (p, q) -> bit_count(p ^ q)), 0, (p, q) -> p + q)"
 
-    Beyond the shared ones, two sets have at most the rest of one of them, after
-    its prefix, in common. Pairs of one group share their whole prefix.
-    """
-    rest = "(ceil({} * {} / 100) - 1)"
-    most = f"(common + greatest({rest.format(percent, 'n')}, {rest.format(percent, 'm')}))"
-    pairs = shared.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("common"), F.max("same_group").alias("same_group"),
-        F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m"))
-    return pairs.where(F.expr(f"same_group or 100 * {most} >= {percent} * (n + m - {most})")).select("a", "b")
+
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` whose sketches allow them to be similar."""
+    return (pairs.distinct()
+            .join(classes.select(F.col("node").alias("a"), "n", F.col("sketch").alias("x")), "a")
+            .join(classes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b")
+            .where(_comparable("n", "m", percent))
+            .where(f"{100 - percent} * (n + m) >= {100 + percent} * {_differing('x', 'y')}").select("a", "b"))
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The pairs ``a, b`` whose full shingle sets are similar enough, as a written table."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
     sets = _shingles_of(wanted, documents, size)
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(_similar(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent))
-            .select("a", "b"))
+    links = stored(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+                   .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+                   .where(_similar(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent))
+                   .select("a", "b"), "links")
+    discard(sets)
+    return links
 
 
 def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -231,46 +246,49 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     frequent = spark.sparkContext.broadcast(frequent_shingles(documents, size))
     signed = stored(documents.mapInArrow(
         partial(_signatures, size=size, percent=percent, frequent=frequent),
-        f"doc_id {id_type}, n bigint, mark bigint, prefix_mark bigint, "
-        f"{', '.join(f'{part} bigint' for part in SKETCH)}, prefix array<bigint>"), "signatures")
+        f"doc_id {id_type}, n bigint, mark bigint, prefix_mark bigint, sketch array<bigint>, prefix array<bigint>"),
+        "signatures")
 
     # Equal texts, then groups of texts with equal prefix and size.
     classes = stored(signed.where("n > 0").groupBy("n", "mark", "prefix_mark")
-                     .agg(F.min("doc_id").alias("node"), *(F.min(part).alias(part) for part in SKETCH)), "classes")
+                     .agg(F.min("doc_id").alias("node"), F.min("sketch").alias("sketch")), "classes")
     groups = classes.groupBy("n", "prefix_mark").agg(
         F.min("node").alias("leader"), F.count(F.lit(1)).alias("members"))
     members = stored(classes.join(groups, ["n", "prefix_mark"]).select(
-        "leader", "node", "n", *SKETCH, "members", "prefix_mark"), "group-members")
+        "leader", "node", "n", "members", "prefix_mark"), "group-members")
     leaders = _filter_of(members.select(_slot("leader")))
 
     def prefix_shingles(shared):
         return signed.select("doc_id", "prefix", _slot("doc_id")).mapInArrow(
-            partial(_prefix_shingles, leaders=leaders, shared=shared), f"leader {id_type}, token bigint")
+            partial(_prefix_shingles, leaders=leaders, shared=shared), f"leader {id_type}, token bigint, before bigint")
 
     shared = _filter_of(prefix_shingles(None).groupBy("token").agg(F.count(F.lit(1)).alias("lists"))
                         .where("lists > 1").select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
-    lists = prefix_shingles(shared).join(members, "leader").select(
-        "token", "node", "n", *SKETCH, F.lit(False).alias("same_group"))
+    found = stored(prefix_shingles(shared), "shared-shingles")
+    compared = found.groupBy("token").agg(
+        F.count(F.lit(1)).alias("lists"), F.count("before").alias("later"),
+        F.min("before").alias("low"), F.max("before").alias("high")).where(
+        "lists > 1 and (later < lists or low != high)").select("token")
+    lists = found.join(compared, "token").join(members, "leader").select(
+        "token", "before", "node", "n", F.lit(False).alias("same_group"))
     inside = members.where("members > 1").select(
-        F.col("prefix_mark").alias("token"), "node", "n", *SKETCH, F.lit(True).alias("same_group"))
-    lists = stored(lists.union(inside), "shared-shingles")
-
-    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n", *SKETCH)).alias("head"))
-    near_head = stored(
-        lists.join(heads, ["token", "same_group"]).where(_comparable("{}", "head.{}", percent))
-        .select(F.col("head.node").alias("a"), F.col("node").alias("b"), "n", F.col("head.n").alias("m"))
-        .where("a != b").distinct(), "near-heads")
-    listed = lists.select("token", "same_group", "node")
-    near_head = (near_head.join(listed.withColumnRenamed("node", "a"), "a")
-                 .join(listed.withColumnRenamed("node", "b"), ["b", "token", "same_group"]))
-    links = stored(_verified(stored(_promising(near_head, percent), "head-pairs"), documents, size, percent), "head-links")
+        F.col("prefix_mark").alias("token"), F.lit(None).cast("bigint").alias("before"), "node", "n",
+        F.lit(True).alias("same_group"))
+    lists = stored(lists.union(inside), "lists")
+    discard(found, members)
+
+    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n")).alias("head"))
+    near_head = (lists.join(heads, ["token", "same_group"]).where(_comparable("n", "head.n", percent))
+                 .select(F.col("head.node").alias("a"), F.col("node").alias("b")).where("a != b"))
+    near_head = stored(_promising(near_head, classes, percent), "head-pairs")
+    links = _verified(near_head, documents, size, percent)
     reached = components(links, "a", "b")
 
     # Lists that still hold several components: compare the members outside the
     # head's component with all members of other components. A list of two has
     # no other pair than the one already compared.
     placed = (lists.join(reached, lists["node"] == reached["node"], "left")
-              .select("token", "same_group", lists["node"], "n", *SKETCH,
+              .select("token", "same_group", "before", lists["node"], "n",
                       F.coalesce("component", lists["node"]).alias("component")))
     open_lists = placed.groupBy("token", "same_group").agg(
         F.min_by("component", "node").alias("main"), F.min("component").alias("low"),
@@ -278,15 +296,16 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
         "low != high and members > 2").select("token", "same_group", "main")
     placed = stored(placed.join(open_lists, ["token", "same_group"]), "open-lists")
     outside = placed.where("component != main").select(
-        "token", "same_group", F.col("component").alias("other_component"),
-        F.struct("node", "n", *SKETCH).alias("other"))
+        "token", "same_group", F.struct("component", "node", "n", "before").alias("other"))
     across = (placed.join(outside, ["token", "same_group"])
-              .where("component != other_component and (component = main or node < other.node)")
-              .where(_comparable("{}", "other.{}", percent))
-              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"),
-                      "n", F.col("other.n").alias("m"), "same_group"))
-    more = _verified(stored(_promising(across, percent), "cross-pairs"), documents, size, percent)
+              .where("component != other.component and (component = main or node < other.node)")
+              .where("before is null or other.before is null or before != other.before")
+              .where(_comparable("n", "other.n", percent))
+              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")))
+    across = stored(_promising(across, classes, percent), "cross-pairs")
+    more = _verified(across, documents, size, percent)
     reached = stored(components(links.union(more), "a", "b"), "components")
+    discard(lists, near_head, placed, across, links, more)
 
     named = classes.join(reached, "node", "left").select(
         "n", "mark", "prefix_mark", F.coalesce("component", "node").alias("component_id"))
@@ -307,7 +326,12 @@ def keep_one_of_each_class(spark, documents: DataFrame, tables_dir: str) -> Data
     row of its class has one; of rows with the same id one stays. Rows without
     words all stay.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    unclear = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
+    if unclear.isEmpty():
+        rows = documents.withColumn("_row", F.col("doc_id"))
+    else:
+        # Only a written table keeps the numbers of its rows.
+        rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     classes = similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "row-classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
