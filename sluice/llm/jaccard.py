@@ -10,11 +10,12 @@ are verified on their full sets.
 Documents that share a passage share all its shingles. They are compared only at
 the first of them: a pair whose prefixes also agree in the shared shingle just
 before is found there, and a shingle that always follows the same one is left out.
+What stands before the first common shingle is not shared, so the places of that
+shingle in both sets bound what they can have in common.
 
-Matching runs in two steps, so that a large family of near copies costs about
-one comparison per member instead of one per pair. First every member of a
-shingle's list is compared with the list's smallest member. Then the pairs
-that are still in different components are compared.
+A large family of near copies costs a few comparisons per member instead of one
+per pair. First every member of a shingle's list is compared with the list's
+smallest member. Then the pairs that are still in different components are compared.
 
 Every set also has a sketch: one bit per slot, set if an odd number of its
 shingles falls there. Two sets differ in at least as many shingles as their
@@ -153,19 +154,21 @@ def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
                      shared: Broadcast | None) -> Iterator[pa.RecordBatch]:
     """One row per leader and shingle of its prefix, for the ``shared`` shingles or all.
 
-    ``before`` is the leader's shingle just before, null for its first.
+    ``before`` is the leader's shingle just before, null for its first, and ``place``
+    the number of all its shingles before, in the global order.
     """
     for batch in batches:
         batch = batch.filter(pa.array(_passes(leaders, batch.column(2).to_numpy())))
         tokens, rows = batch.column(1).flatten(), pc.list_parent_indices(batch.column(1))
+        places = np.arange(len(tokens)) - np.searchsorted(rows.to_numpy(), rows.to_numpy())
         if shared is not None:
-            keep = pa.array(_passes(shared, tokens.to_numpy() & (FILTER_BITS - 1)))
-            tokens, rows = tokens.filter(keep), rows.filter(keep)
-        place, owner = tokens.to_numpy(), rows.to_numpy()
-        first = np.ones(len(place), dtype=bool)
+            keep = _passes(shared, tokens.to_numpy() & (FILTER_BITS - 1))
+            tokens, rows, places = tokens.filter(pa.array(keep)), rows.filter(pa.array(keep)), places[keep]
+        owner = rows.to_numpy()
+        first = np.ones(len(owner), dtype=bool)
         first[1:] = owner[1:] != owner[:-1]
         yield pa.record_batch({"leader": batch.column(0).take(rows), "token": tokens,
-                               "before": pa.array(np.roll(place, 1), mask=first)})
+                               "before": pa.array(np.roll(tokens.to_numpy(), 1), mask=first), "place": places.astype(np.int32)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -192,9 +195,10 @@ def _similar(shared, left_size, right_size, percent: int):
     return 100 * shared >= percent * (left_size + right_size - shared)
 
 
-def _comparable(left: str, right: str, percent: int):
-    """Whether two sets are close enough in size to be similar; the arguments name the columns."""
-    return F.expr(f"100 * least({left}, {right}) >= {percent} * greatest({left}, {right})")
+def _comparable(other: str, percent: int):
+    """Whether a set and ``other`` can be similar if the shingle of this list is their first common one."""
+    enough = f"{percent} * (n + {other}.n)"
+    return F.expr(f"{100 + percent} * (n - place) >= {enough} and {100 + percent} * ({other}.n - {other}.place) >= {enough}")
 
 
 def _differing(x: str, y: str) -> str:
@@ -210,7 +214,6 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return (pairs.distinct()
             .join(classes.select(F.col("node").alias("a"), "n", F.col("sketch").alias("x")), "a")
             .join(classes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b")
-            .where(_comparable("n", "m", percent))
             .where(f"{100 - percent} * (n + m) >= {100 + percent} * {_differing('x', 'y')}").select("a", "b"))
 
 
@@ -226,6 +229,23 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
     return links
 
 
+def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists that still hold several components, with each member's, as a written table.
+
+    ``main`` is the component of the list's smallest member. A list of two has no
+    other pair than the one already compared.
+    """
+    reached = components(links, "a", "b")
+    placed = (lists.join(reached, lists["node"] == reached["node"], "left")
+              .select("token", "same_group", "before", "place", lists["node"], "n",
+                      F.coalesce("component", lists["node"]).alias("component")))
+    several = placed.groupBy("token", "same_group").agg(
+        F.min_by("component", "node").alias("main"), F.min("component").alias("low"),
+        F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where(
+        "low != high and members > 2").select("token", "same_group", "main")
+    return stored(placed.join(several, ["token", "same_group"]), "open-lists")
+
+
 def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Assign each document the smallest ``doc_id`` reachable through similar documents.
 
@@ -260,7 +280,7 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
 
     def prefix_shingles(shared):
         return signed.select("doc_id", "prefix", _slot("doc_id")).mapInArrow(
-            partial(_prefix_shingles, leaders=leaders, shared=shared), f"leader {id_type}, token bigint, before bigint")
+            partial(_prefix_shingles, leaders=leaders, shared=shared), f"leader {id_type}, token bigint, before bigint, place int")
 
     shared = _filter_of(prefix_shingles(None).groupBy("token").agg(F.count(F.lit(1)).alias("lists"))
                         .where("lists > 1").select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
@@ -270,42 +290,32 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
         F.min("before").alias("low"), F.max("before").alias("high")).where(
         "lists > 1 and (later < lists or low != high)").select("token")
     lists = found.join(compared, "token").join(members, "leader").select(
-        "token", "before", "node", "n", F.lit(False).alias("same_group"))
+        "token", "before", "place", "node", "n", F.lit(False).alias("same_group"))
     inside = members.where("members > 1").select(
-        F.col("prefix_mark").alias("token"), F.lit(None).cast("bigint").alias("before"), "node", "n",
+        F.col("prefix_mark").alias("token"), F.lit(None).cast("bigint").alias("before"),
+        F.lit(0).alias("place"), "node", "n",
         F.lit(True).alias("same_group"))
     lists = stored(lists.union(inside), "lists")
     discard(found, members)
 
-    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n")).alias("head"))
-    near_head = (lists.join(heads, ["token", "same_group"]).where(_comparable("n", "head.n", percent))
+    heads = lists.groupBy("token", "same_group").agg(F.min(F.struct("node", "n", "place")).alias("head"))
+    near_head = (lists.join(heads, ["token", "same_group"]).where(_comparable("head", percent))
                  .select(F.col("head.node").alias("a"), F.col("node").alias("b")).where("a != b"))
     near_head = stored(_promising(near_head, classes, percent), "head-pairs")
     links = _verified(near_head, documents, size, percent)
-    reached = components(links, "a", "b")
-
-    # Lists that still hold several components: compare the members outside the
-    # head's component with all members of other components. A list of two has
-    # no other pair than the one already compared.
-    placed = (lists.join(reached, lists["node"] == reached["node"], "left")
-              .select("token", "same_group", "before", lists["node"], "n",
-                      F.coalesce("component", lists["node"]).alias("component")))
-    open_lists = placed.groupBy("token", "same_group").agg(
-        F.min_by("component", "node").alias("main"), F.min("component").alias("low"),
-        F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where(
-        "low != high and members > 2").select("token", "same_group", "main")
-    placed = stored(placed.join(open_lists, ["token", "same_group"]), "open-lists")
+    discard(near_head)
+    placed = _open_lists(lists, links)
     outside = placed.where("component != main").select(
-        "token", "same_group", F.struct("component", "node", "n", "before").alias("other"))
+        "token", "same_group", F.struct("component", "node", "n", "place", "before").alias("other"))
     across = (placed.join(outside, ["token", "same_group"])
               .where("component != other.component and (component = main or node < other.node)")
               .where("before is null or other.before is null or before != other.before")
-              .where(_comparable("n", "other.n", percent))
+              .where(_comparable("other", percent))
               .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")))
     across = stored(_promising(across, classes, percent), "cross-pairs")
-    more = _verified(across, documents, size, percent)
-    reached = stored(components(links.union(more), "a", "b"), "components")
-    discard(lists, near_head, placed, across, links, more)
+    links = links.union(_verified(across, documents, size, percent))
+    reached = stored(components(links, "a", "b"), "components")
+    discard(lists, placed, across)
 
     named = classes.join(reached, "node", "left").select(
         "n", "mark", "prefix_mark", F.coalesce("component", "node").alias("component_id"))
