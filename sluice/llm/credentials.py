@@ -10,8 +10,10 @@ made of words are no secrets by that test.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,18 +56,24 @@ def random_spans(run: str, encoding: tiktoken.Encoding, at: int = 0) -> list[tup
     """Start and end of what looks random in an unbroken string that begins at ``at``.
 
     That is the whole string, or else its parts between "/" and "=", since the
-    ordinary words of a path hide a random key. What is left beside such a part
-    is tested again.
+    ordinary words of a path hide a random key. What is left between such parts
+    is tested too.
     """
     if len(run) < MIN_RANDOM_LENGTH:
         return []
     if looks_random(run, encoding):
         return [(at, at + len(run))]
-    for part in _PART.finditer(run):
-        if len(part[0]) < len(run) and looks_random(part[0], encoding):
-            return [*random_spans(run[:part.start()], encoding, at), (at + part.start(), at + part.end()),
-                    *random_spans(run[part.end():], encoding, at + part.end())]
-    return []
+    parts = [part.span() for part in _PART.finditer(run) if len(part[0]) < len(run) and looks_random(part[0], encoding)]
+    if not parts:
+        return []
+    spans, left = [], 0
+    for start, end in [*parts, (len(run), len(run))]:
+        if start - left >= MIN_RANDOM_LENGTH and looks_random(run[left:start], encoding):
+            spans.append((at + left, at + start))
+        if start < end:
+            spans.append((at + start, at + end))
+        left = end
+    return spans
 
 
 def find_in_text(text: str, runs: list[str], encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
@@ -85,9 +93,12 @@ def find_in_text(text: str, runs: list[str], encoding: tiktoken.Encoding) -> lis
             found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
         if any(random_spans(run, encoding) for run in runs):
             known = sorted((a, b) for a, _, b in found)
+            starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
             for m in _RANDOM.finditer(text):
-                found += [(start, 3, end) for start, end in random_spans(m[0], encoding, m.start())
-                          if not any(a < end and start < b for a, b in known)]
+                for start, end in random_spans(m[0], encoding, m.start()):
+                    before = bisect_left(starts, end)
+                    if not before or reach[before - 1] <= start:
+                        found.append((start, 3, end))
     return sorted(found)
 
 

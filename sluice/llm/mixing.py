@@ -51,6 +51,9 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: DataFrame, b
     ``weight``; a node that it does not list weighs 1, and one with weight 0
     gets nothing.
     """
+    for depth in range(1, len(levels) + 1):
+        unwanted = weights.where("weight <= 0").select(F.col("path").alias("_path"))
+        leaves = leaves.join(unwanted, F.concat_ws("/", *levels[:depth]) == F.col("_path"), "left_anti")
     parents = leaves.agg(F.least(F.sum("capacity"), F.lit(float(budget))).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
@@ -84,28 +87,33 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: DataFrame,
     sizes = (count_tokens(tagged.select(*names, "_place", "text"), "_tokens") if tokens is None
              else tagged.select(*names, "_place", tokens.alias("_tokens")))
     sizes = stored(sizes, "token-counts")
-    ranges = stored(sizes.groupBy(*names, _range_of("_place").alias("_range"))
-                    .agg(F.sum("_tokens").alias("_tokens")), "token-ranges")
-    leaves = ranges.groupBy(*names).agg(F.sum("_tokens").cast("double").alias("tokens")).withColumn(
+    leaves = stored(sizes.groupBy(*names).agg(F.sum("_tokens").cast("double").alias("tokens")), "leaf-tokens").withColumn(
         "capacity", F.col("tokens") * max_epochs)
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0.0
-    budgets = (leaf_budgets(leaves, names, weights, budget).join(leaves, names)
-               .withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
-               .withColumn("part", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))))
-
-    # The range in which a leaf's last, partial pass ends, then the document.
+    budgets = stored(leaf_budgets(leaves, names, weights, budget).join(leaves, names)
+                     .withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
+                     .withColumn("part", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))),
+                     "leaf-budgets")
+
+    # Only the order of the pass after the whole ones matters. Its seed is its number.
+    turn = F.xxhash64("_place", "whole").alias("_turn")
+    ordered = stored(sizes.join(budgets, names).select(*names, turn, "_tokens"), "last-epoch")
+    ranges = stored(ordered.groupBy(*names, _range_of("_turn").alias("_range")).agg(F.sum("_tokens").alias("_tokens")),
+                    "token-ranges")
+    # The range in which the pass ends, then the document.
     before = F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_range")) - F.col("_tokens")
     last = stored(ranges.withColumn("before", before).join(budgets, names)
                   .where("before <= part and part < before + _tokens")
                   .select(*names, "_range", "whole", F.expr("part - before").alias("part")), "last-ranges")
-    running = F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_place"))
-    ends = (sizes.join(last, names)
-            .where(_range_of("_place") == F.col("_range")).withColumn("running", running)
-            .where("running <= part").groupBy(*names).agg(F.max("_place").alias("end")))
+    running = F.sum("_tokens").over(Window.partitionBy(*names).orderBy("_turn"))
+    ends = (ordered.join(last, names)
+            .where(_range_of("_turn") == F.col("_range")).withColumn("running", running)
+            .where("running <= part").groupBy(*names).agg(F.max("_turn").alias("end")))
     plan = stored(last.join(ends, names, "left").select(*names, "whole", "_range", "end"), "mix-plan")
-    once_more = (_range_of("_place") < F.col("_range")) | F.coalesce(F.col("_place") <= F.col("end"), F.lit(False))
-    return (tagged.join(plan, names).withColumn("epochs", F.col("whole") + once_more.cast("int"))
+    once_more = (_range_of("_turn") < F.col("_range")) | F.coalesce(F.col("_turn") <= F.col("end"), F.lit(False))
+    return (tagged.join(plan, names).withColumn("_turn", turn)
+            .withColumn("epochs", F.col("whole") + once_more.cast("int"))
             .where("epochs > 0").select(*documents.columns, "epochs"))
 
 

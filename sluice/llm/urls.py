@@ -71,9 +71,12 @@ def match_terms(places: DataFrame, terms: DataFrame) -> DataFrame:
     or end of a run of letters in the host; or "/" and a whole path segment, A-Z lower-cased.
     Returns ``host, path, verdict``.
     """
+    # No longer beginning or end of a host's words can match.
+    longest = (terms.agg(F.max(F.length("term"))).first()[0] or 0) - 1
     words = F.filter(F.split("host", "[^a-z0-9]+"), lambda w: w != "")
     pairs = F.transform(words, lambda w, i: F.concat_ws("-", w, F.get(words, i + 1)))
-    sizes = lambda w: F.when(F.length(w) >= _MIN_AFFIX, F.sequence(F.lit(_MIN_AFFIX), F.length(w))).otherwise(F.array().cast("array<int>"))
+    sizes = lambda w: F.when(F.least(F.length(w), F.lit(longest)) >= _MIN_AFFIX, F.sequence(
+        F.lit(_MIN_AFFIX), F.least(F.length(w), F.lit(longest)))).otherwise(F.array().cast("array<int>"))
     letters = F.filter(F.split("host", "[^a-z]+"), lambda w: w != "")
     affixes = F.flatten(F.transform(letters, lambda w: F.flatten(F.transform(sizes(w), lambda n: F.array(
         F.concat(F.lit("*"), F.substring(w, F.lit(1), n)), F.concat(F.lit("*"), F.substring(w, F.length(w) - n + 1, n)))))))

@@ -261,3 +261,19 @@ def test_long_texts_are_counted_in_parts(spark):
     text = "some words,  and 12 more\n of them " * 8_000
     assert tokens.token_count(text, encoding) == len(encoding.encode_ordinary(text))
     assert tokens.token_count(" " * 1_000_000 + "x", encoding) > 0
+
+
+def test_one_string_of_thousands_of_random_keys(spark):
+    rng = random.Random(8)
+    # Random letters and digits that only look like keys.
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=32)) for _ in range(4000)]
+    text = "".join(f"incoming/service/messages/holiday/pictures/children/summer/weather/{key}/" for key in keys)
+    found = credentials.find_secrets(table(spark, [text])).first().secrets
+    assert len({text[s.first:s.last].strip("/").rsplit("/", 1)[-1] for s in found} & set(keys)) > 3800
+
+
+def test_weightless_leaves_take_no_budget_from_others(spark):
+    leaves = spark.createDataFrame([("a", "x", 600.0), ("a", "y", 600.0), ("b", "x", 1000.0)], "d string, l string, capacity double")
+    weights = spark.createDataFrame([("a/y", 0.0), ("a", 9.0)], "path string, weight double")
+    found = {(r.d, r.l): r.budget for r in mixing.leaf_budgets(leaves, ["d", "l"], weights, 1000).collect()}
+    assert found == pytest.approx({("a", "x"): 600, ("b", "x"): 400})

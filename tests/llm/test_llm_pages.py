@@ -151,3 +151,10 @@ def test_components_of_long_chains_and_stars(spark):
     edges = list(zip(ids, ids[1:])) + [(100, 100 + i) for i in range(1, 30)] + [(200, 200), (None, 3)]
     found = components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b").collect()
     assert {r.node: r.component for r in found} == {**{i: 0 for i in ids}, **{100 + i: 100 for i in range(30)}}
+
+
+def test_very_long_hosts_and_paths_are_judged(spark):
+    terms = urls.term_table(spark, [("*casino", "block")])
+    pages = spark.createDataFrame([(1, f"http://{'a' * 100_000}casino.org/x"), (2, f"http://x.org/{'b/' * 50_000}")], "page_id int, url string")
+    found = urls.judge_urls(pages, urls.rule_table(spark, urls.PAGE_RULES), terms=terms).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow"}
