@@ -24,6 +24,7 @@ sketches differ in bits, so most pairs of unlike documents need no full sets.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -143,11 +144,15 @@ def _filter_of(slots: DataFrame) -> Broadcast:
     filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for part, found in bits:
         filled[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
-    return slots.sparkSession.sparkContext.broadcast(filled)
+    return slots.sparkSession.sparkContext.broadcast(zlib.compress(filled, level=1))
 
 
-def _passes(wanted: Broadcast, slots: np.ndarray) -> np.ndarray:
-    return (wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+def _bits(found: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(found.value), dtype=np.uint8)
+
+
+def _passes(wanted: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (wanted[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
 def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
@@ -157,6 +162,7 @@ def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
     ``before`` is the leader's shingle just before, null for its first, and ``place``
     the number of all its shingles before, in the global order.
     """
+    leaders, shared = _bits(leaders), None if shared is None else _bits(shared)
     for batch in batches:
         batch = batch.filter(pa.array(_passes(leaders, batch.column(2).to_numpy())))
         tokens, rows = batch.column(1).flatten(), pc.list_parent_indices(batch.column(1))
@@ -172,6 +178,7 @@ def _prefix_shingles(batches: Iterator[pa.RecordBatch], leaders: Broadcast,
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    wanted = _bits(wanted)
     for batch in batches:
         batch = batch.filter(pa.array(_passes(wanted, batch.column(2).to_numpy())))
         for piece in text_pieces(batch.column(1)):
@@ -185,9 +192,11 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Broadcast) -> It
 def _shingles_of(wanted: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """Full shingle sets of at least the documents whose ids are in ``wanted``; texts are not shuffled."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return stored(documents.select("doc_id", "text", _slot("doc_id")).mapInArrow(
-        partial(_sets, size=size, wanted=_filter_of(wanted.select(_slot("doc_id")))),
-        f"doc_id {id_type}, shingles array<bigint>"), "shingle-sets")
+    asked = _filter_of(wanted.select(_slot("doc_id")))
+    sets = stored(documents.select("doc_id", "text", _slot("doc_id")).mapInArrow(
+        partial(_sets, size=size, wanted=asked), f"doc_id {id_type}, shingles array<bigint>"), "shingle-sets")
+    asked.destroy()
+    return sets
 
 
 def _similar(shared, left_size, right_size, percent: int):
@@ -268,6 +277,7 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
         partial(_signatures, size=size, percent=percent, frequent=frequent),
         f"doc_id {id_type}, n bigint, mark bigint, prefix_mark bigint, sketch array<bigint>, prefix array<bigint>"),
         "signatures")
+    frequent.destroy()
 
     # Equal texts, then groups of texts with equal prefix and size.
     classes = stored(signed.where("n > 0").groupBy("n", "mark", "prefix_mark")
@@ -285,6 +295,8 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80) -
     shared = _filter_of(prefix_shingles(None).groupBy("token").agg(F.count(F.lit(1)).alias("lists"))
                         .where("lists > 1").select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
     found = stored(prefix_shingles(shared), "shared-shingles")
+    shared.destroy()
+    leaders.destroy()
     compared = found.groupBy("token").agg(
         F.count(F.lit(1)).alias("lists"), F.count("before").alias("later"),
         F.min("before").alias("low"), F.max("before").alias("high")).where(
