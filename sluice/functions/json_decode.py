@@ -28,7 +28,7 @@ inside conditional branches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -78,6 +78,11 @@ def _checks(kind: str, field: Column, jtype: Column, text: Column) -> tuple[Colu
 _END = "#end#"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; its last value counts. Call it before :func:`parse_whole_json`."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_whole_json(value: Column) -> Column:
     """Parse a text as ``[<value>, "#end#"]``; null unless it is one JSON value and nothing more."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
@@ -92,6 +97,7 @@ def decode_json_columns(df: DataFrame, value: str, fields: dict[str, str],
     ``fields`` maps wire names to kinds (see module doc); ``names`` maps wire
     names to output column names.
     """
+    accept_repeated_keys(df.sparkSession)
     keep = df.columns
     stage = df.select("*", parse_whole_json(F.col(value)).alias("__parsed"))
     stage = stage.select("*", F.try_variant_get(F.col("__parsed"), "$[0]", "map<string,variant>")

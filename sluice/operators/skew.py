@@ -41,7 +41,11 @@ def combine_partial_counts(partials: DataFrame) -> DataFrame:
 
 def skew_safe_counts(orders: DataFrame, hot_users=DEFAULT_HOT_USERS,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """True order count per user through the two salted stages."""
+    """True order count per user through the two salted stages.
+
+    The counts are kept under a text name each, so a null user counts as ``null``.
+    """
+    orders = orders.withColumn("user_id", F.coalesce("user_id", F.lit("null")))
     return combine_partial_counts(salted_partial_counts(salt_hot_keys(orders, hot_users, buckets)))
 
 

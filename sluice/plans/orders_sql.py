@@ -106,7 +106,7 @@ FROM p WINDOW w AS (PARTITION BY province ORDER BY kafka_ts, kafka_partition, ka
 """
 
 SKEWED_ORDER_COUNTS_SQL = _VALID + """
-SELECT user_id, count(*) AS order_count FROM d WHERE valid GROUP BY user_id
+SELECT coalesce(user_id, 'null') AS user_id, count(*) AS order_count FROM d WHERE valid GROUP BY 1
 """
 
 SKEWED_ORDER_COUNTS_AS_WRITTEN_SQL = _VALID + """,

@@ -15,13 +15,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sluice.functions.text import java_number_text, join_line
 from sluice.operators import decode as D
@@ -39,6 +36,8 @@ TRIGGER = "5 seconds"
 # copies. It runs on arrival here, so a lagging partition loses nothing.
 DEDUP_DELAY = "24 hours"
 ALERT_TTL_S = 24 * 3600
+# Event times beyond this, in milliseconds from 1970, are no timestamps; they have no window.
+MAX_MILLIS = 9_000_000_000_000_000
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -89,7 +88,8 @@ def windowed_payment_totals(stream: DataFrame, delay: str = "5 seconds",
         "payments", F.count(F.lit(1)).alias("payments"),
         F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"))
     timed = (observed
-             .withColumn("event_ts", F.timestamp_millis(F.col("event_time")))
+             .withColumn("event_ts", F.when(F.col("event_time").between(-MAX_MILLIS, MAX_MILLIS),
+                                            F.timestamp_millis(F.col("event_time"))))
              .dropDuplicates(D.MESSAGE_KEY)
              .withWatermark("event_ts", delay))
     return timed.groupBy("user_id", F.window("event_ts", size, slide).alias("w")).agg(
@@ -176,6 +176,12 @@ def _decoded_orders(stream: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(D.MESSAGE_KEY).drop("read_at"))
 
 
+def _quarantine_record():
+    """A message that failed to decode, as JSON with its raw key and value."""
+    return F.to_json(F.struct("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value",
+                              "error"), {"ignoreNullFields": "false"})
+
+
 def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
                         checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Stream export lines to ``out_path/kind=gmv/hour=.../*.txt``.
@@ -186,8 +192,7 @@ def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
     """
     decoded = _decoded_orders(source)
     line = join_line(F.col("province"), java_number_text(F.col("amount")), F.col("ts"))
-    raw = F.to_json(F.struct("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value",
-                             "error"), {"ignoreNullFields": "false"})
+    raw = _quarantine_record()
     out = decoded.select(
         F.when(F.col("valid"), F.lit("gmv")).otherwise(F.lit("quarantine")).alias("kind"),
         hour_of().alias("hour"),
@@ -198,53 +203,95 @@ def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
     return _trigger(writer, available_now).start()
 
 
-RUNNING_OUT = ("kind string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
-               "key string, order_num bigint, amount double")
-RUNNING_STATE = "order_num bigint, amount double"
-
-
-def _running_totals(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Carry one key's count and sum across micro-batches, in arrival order."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="stable")
-    n0, s0 = state.get if state.exists else (0, 0.0)
-    counts = n0 + pd.Series(range(1, len(pdf) + 1), index=pdf.index)
-    sums = s0 + pdf["amount"].cumsum()
-    state.update((int(counts.iloc[-1]), float(sums.iloc[-1])))
-    yield pd.DataFrame({"kind": pdf["kind"], "kafka_partition": pdf["kafka_partition"],
-                        "kafka_offset": pdf["kafka_offset"], "kafka_ts": pdf["kafka_ts"],
-                        "key": pdf["key"], "order_num": counts.astype("int64"),
-                        "amount": sums.astype("float64")})
+# Totals of all keys are written again every so many micro-batches; the batches between
+# add those of changed keys, so opening totals are read from this many batches at most.
+FULL_TOTALS_EVERY = 50
+TOTALS = "kind string, key string, order_num bigint, amount double, batch_id bigint"
+LINE_BREAK = "\n"
+
+
+def _opening_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Each user's and province's totals after all micro-batches before ``batch_id``."""
+    if not batch_id:
+        return spark.createDataFrame([], TOTALS).drop("batch_id")
+    first = (batch_id - 1) // FULL_TOTALS_EVERY * FULL_TOTALS_EVERY
+    written = spark.read.schema(TOTALS).parquet(path).where(F.col("batch_id").between(first, batch_id - 1))
+    return (written.groupBy("kind", "key").agg(F.max_by(F.struct("order_num", "amount"), "batch_id").alias("t"))
+            .select("kind", "key", "t.*"))
+
+
+def _from_opening(trace: DataFrame, opening: DataFrame, kind: str, key: str, amount: str) -> DataFrame:
+    """Add a key's opening totals to its running totals within the micro-batch."""
+    before = opening.where(F.col("kind") == kind).select(
+        "key", F.col("order_num").alias("_num"), F.col("amount").alias("_amount"))
+    out = trace.join(before, F.col(key).eqNullSafe(F.col("key")), "left").withColumn(
+        amount, F.col(amount) + F.coalesce("_amount", F.lit(0.0)))
+    if "order_num" in trace.columns:
+        out = out.withColumn("order_num", F.col("order_num") + F.coalesce("_num", F.lit(0)))
+    return out.select(*trace.columns)
+
+
+def _closing_totals(orders: DataFrame, opening: DataFrame, every_key: bool) -> DataFrame:
+    """The totals after a micro-batch, of its own keys or of ``every_key`` so far."""
+    keys = F.inline(F.array(F.struct(F.lit("user_order").alias("kind"), F.col("user_id").alias("key")),
+                            F.struct(F.lit("province_gmv").alias("kind"), F.col("province").alias("key"))))
+    added = orders.select("amount", keys).groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
+    o, n = opening.alias("o"), added.alias("n")
+    same = (F.col("o.kind") == F.col("n.kind")) & F.col("o.key").eqNullSafe(F.col("n.key"))
+    return n.join(o, same, "full" if every_key else "left").select(
+        F.coalesce("n.kind", "o.kind").alias("kind"), F.coalesce("n.key", "o.key").alias("key"),
+        (F.coalesce("o.order_num", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("order_num"),
+        (F.coalesce("o.amount", F.lit(0.0)) + F.coalesce("a", F.lit(0.0))).alias("amount"))
 
 
 def order_totals_stream(spark: SparkSession, source: DataFrame, out_path: str,
                         checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Stream running user and province totals to two text folders.
 
-    Positive orders are fanned out into (kind, key) events and one keyed state
-    per (kind, key) carries the count and amount across micro-batches, so the
-    topic is read once. Lines go to ``out_path/kind=user_order`` and
-    ``out_path/kind=province_gmv``, partitioned by hour.
+    Each micro-batch is read and decoded once. Its lines continue the totals that
+    the batches before left in ``checkpoint``, and go to
+    ``out_path/kind=user_order`` and ``out_path/kind=province_gmv``; messages that
+    fail to decode go to ``kind=quarantine`` with their raw value. Within a batch
+    the running totals are windows over the orders, split by arrival time for users
+    and provinces with many. A replayed batch leaves written output alone, so a
+    restart continues with the same totals.
     """
-    decoded = _decoded_orders(source).where(F.col("valid") & O.positive_amount())
-    events = decoded.select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "amount",
-        F.inline(F.array(
-            F.struct(F.lit("user_order").alias("kind"), F.col("user_id").alias("key")),
-            F.struct(F.lit("province_gmv").alias("kind"), F.col("province").alias("key")))))
-    totals = events.groupBy("kind", "key").applyInPandasWithState(
-        _running_totals, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    user_line = join_line(F.col("key"), F.col("order_num"), java_number_text(F.col("amount")))
-    province_line = join_line(F.col("key"), java_number_text(F.col("amount")))
-    out = totals.select(
-        "kind", hour_of().alias("hour"),
-        F.when(F.col("kind") == "user_order", user_line).otherwise(province_line).alias("line"))
-    writer = (out.writeStream.format("text").partitionBy("kind", "hour")
-              .option("checkpointLocation", checkpoint).option("path", out_path)
-              .outputMode("append"))
+    totals_path = f"{checkpoint}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        orders = batch.where(F.col("valid") & O.positive_amount()).select(
+            "kafka_partition", "kafka_offset", "kafka_ts", "user_id", "province", "amount")
+        opening = _opening_totals(batch.sparkSession, totals_path, batch_id).persist()
+        users = _from_opening(O.user_running_totals(orders), opening, "user_order", "user_id", "running_amount")
+        provinces = _from_opening(O.province_running_gmv(orders), opening, "province_gmv", "province", "gmv")
+        lines = O.total_lines(users, provinces)
+        for kind in ("user_order", "province_gmv"):
+            write_once(lines.where(F.col("kind") == kind).select("line"), f"{out_path}/kind={kind}/batch_id={batch_id}", "text")
+        write_once(batch.where(~F.col("valid")).select(_quarantine_record()),
+                   f"{out_path}/kind=quarantine/batch_id={batch_id}", "text")
+        write_once(_closing_totals(orders, opening, batch_id % FULL_TOTALS_EVERY == 0), f"{totals_path}/batch_id={batch_id}")
+        opening.unpersist()
+        batch.unpersist()
+
+    writer = (_decoded_orders(source).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def written_order_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The lines of both text folders, taken apart: ``kind, group_key, order_num, amount``."""
+    def lines(kind: str, pattern: str, number: int | None, amount: int) -> DataFrame:
+        text = spark.read.schema("line string").option("lineSep", LINE_BREAK).text(f"{out_path}/kind={kind}/*")
+        part = lambda group: F.regexp_extract("line", pattern, group)
+        return text.select(F.lit(kind).alias("kind"), part(1).alias("group_key"),
+                           (part(number) if number else F.lit(None)).cast("bigint").alias("order_num"),
+                           part(amount).cast("double").alias("amount"))
+    return lines("user_order", r"(?s)^(.*),([^,]*),([^,]*)$", 2, 3).unionByName(
+        lines("province_gmv", r"(?s)^(.*),([^,]*)$", None, 2))
+
+
 def skewed_order_counts_stream(spark: SparkSession, source: DataFrame, store: TableKeyValueStore,
                                checkpoint: str, available_now: bool = False,
                                hash_name: str = "order_cnt") -> StreamingQuery:
@@ -304,3 +351,11 @@ def exported_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     order_export_stream(spark, replayed_orders(spark, tables_dir, run), f"{run}/out", f"{run}/checkpoint",
                         available_now=True).awaitTermination()
     return spark.read.schema("value string").text(f"{run}/out/kind=gmv").select(F.col("value").alias("line"))
+
+
+def streamed_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the running totals over the landed topic to its end and read both text folders back."""
+    run = run_folder(spark, "order_totals")
+    order_totals_stream(spark, replayed_orders(spark, tables_dir, run), f"{run}/out", f"{run}/checkpoint",
+                        available_now=True).awaitTermination()
+    return written_order_totals(spark, f"{run}/out")

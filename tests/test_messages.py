@@ -38,6 +38,20 @@ def test_no_amount_is_lost_or_rounded(spark):
 def test_extreme_event_time_does_not_stop_the_job(spark):
     rows = payments(spark, [(1, 2**63 - 1), (1, -(2**63)), (1, 5_000)])
     assert {r["window_start"] for r in collect(R.assign_windows(rows))} >= {0, 5_000}
+    for times in ([2**63 - 1, -(2**63), 5_000], [-(2**63), 5_000, 2**63 - 1]):
+        seen = R.with_max_seen(payments(spark, [(1, t) for t in times]))
+        late = collect(R.assign_windows(seen).where(R.late_flag()))
+        assert {r["event_time"] for r in late} <= {5_000}
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    rows = collect(D.order_decode_table(topic(spark, [ORDER[:-1] + ',"ts":3}'])))
+    assert [(r["valid"], r["ts"]) for r in rows] == [(True, 3)]
+
+
+def test_null_user_is_counted_under_a_name(spark):
+    orders = spark.createDataFrame([(None, "1"), ("null", "2"), ("1", "3")], "user_id string, order_id string")
+    assert sorted(map(tuple, S.skew_safe_counts(orders).collect())) == [("1", 1), ("null", 2)]
 
 
 def test_heavy_null_user_appears_once(spark):

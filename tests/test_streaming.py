@@ -47,22 +47,30 @@ def _numbers(line):
     return [float(x) if x not in ("null",) else x for x in line.split(",")[1:]]
 
 
-def test_order_totals_stream_equals_batch(spark, small_dir):
-    source, folder = _replay(spark, small_dir, "order_messages")
-    out, cp = os.path.join(folder, "out"), os.path.join(folder, "cp")
-    stream = read_topic_stream(spark, source, max_files_per_trigger=1)
-    _run(jobs.order_totals_stream(spark, stream, out, cp, available_now=True))
-    written = spark.read.text(out)
-    for kind in ("user_order", "province_gmv"):
-        got = sorted((r["value"].split(",")[0], _numbers(r["value"]))
-                     for r in written.where(F.col("kind") == kind).collect())
-        want = sorted((r["line"].split(",")[0], _numbers(r["line"]))
-                      for r in P.order_totals(spark, small_dir).where(F.col("kind") == kind)
-                      .collect())
-        assert len(got) == len(want)
-        for (gk, gv), (wk, wv) in zip(got, want):
-            assert gk == wk
-            assert all(abs(a - b) <= 1e-6 * max(1.0, abs(b)) for a, b in zip(gv, wv))
+def _total_rows(rows):
+    return sorted((r.kind, r.group_key, r.order_num or 0, round(r.amount, 4)) for r in rows)
+
+
+@pytest.mark.parametrize("every", [2, 50])
+def test_order_totals_stream_continues_after_a_stop(spark, small_dir, monkeypatch, every):
+    monkeypatch.setattr(jobs, "FULL_TOTALS_EVERY", every)
+    topic = read_topic(spark, small_dir, "order_messages", spread=False)
+    folder = tempfile.mkdtemp(prefix="replay-")
+    source, out, cp = (os.path.join(folder, name) for name in ("source", "out", "cp"))
+    middle = F.lit("2025-03-08").cast("timestamp")
+    for part, slices in ((topic.where(F.col("kafka_ts") < middle), 3), (topic.where(F.col("kafka_ts") >= middle), 2)):
+        jobs.stage_replay(part, source, slices)
+        stream = read_topic_stream(spark, source, max_files_per_trigger=1)
+        _run(jobs.order_totals_stream(spark, stream, out, cp, available_now=True))
+    text = F.col("line")
+    batch = P.order_totals(spark, small_dir).select(
+        "kind", F.when(F.col("kind") == "user_order", F.regexp_extract(text, r"(?s)^(.*),([^,]*),([^,]*)$", 1))
+        .otherwise(F.regexp_extract(text, r"(?s)^(.*),([^,]*)$", 1)).alias("group_key"),
+        F.when(F.col("kind") == "user_order", F.element_at(F.split(text, ","), -2)).cast("bigint").alias("order_num"),
+        F.element_at(F.split(text, ","), -1).cast("double").alias("amount"))
+    assert _total_rows(jobs.written_order_totals(spark, out).collect()) == _total_rows(batch.collect())
+    rejected = spark.read.text(f"{out}/kind=quarantine/*").count()
+    assert rejected == P.order_quarantine(spark, small_dir).count()
 
 
 def test_skewed_counts_stream_keeps_true_counts(spark, small_dir):
@@ -73,7 +81,7 @@ def test_skewed_counts_stream_keeps_true_counts(spark, small_dir):
                                          available_now=True))
     got = {r["field"]: int(r["value"]) for r in store.read().collect()}
     want = {r["user_id"]: r["order_count"]
-            for r in P.skewed_order_counts(spark, small_dir).collect() if r["user_id"] is not None}
+            for r in P.skewed_order_counts(spark, small_dir).collect()}
     assert got == want
 
 
@@ -109,6 +117,23 @@ def test_ledger_stream_totals_equal_batch(spark, small_dir):
     assert got == want
 
 
+def test_late_changes_correct_the_ledger_stream(spark, small_dir):
+    """The cold log lags behind the whole hot log, its later half comes first, and the job stops in between."""
+    from sluice.plans import ledger as LP
+    from sluice.sources.tables import read_cdc
+    from sluice.streaming import ledger as SL
+
+    hot, cold = (read_cdc(spark, small_dir, f"{name}_order_cdc").withColumn("src", F.lit(name)) for name in ("hot", "cold"))
+    middle = cold.agg(F.percentile_approx("pos", 0.5)).first()[0]
+    folder = tempfile.mkdtemp(prefix="ledger-")
+    source, out, cp = (os.path.join(folder, name) for name in ("source", "out", "cp"))
+    for part in (hot, cold.where(F.col("pos") > middle), cold.where(F.col("pos") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        _run(SL.channel_totals_stream(spark, SL.read_tagged_logs(spark, source), out, cp, available_now=True, expiring=False))
+    totals, batch = SL.latest_channel_totals(spark, out), LP.channel_ledger(spark, small_dir)
+    assert totals.count() == batch.count() and SL.unequal_totals(totals, batch).count() == 0
+
+
 def test_table_snapshot_stream_equals_batch(spark, small_dir):
     from sluice.plans import ledger as LP
     from sluice.sinks.tables import read_version
