@@ -129,6 +129,13 @@ def payment_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.count(F.lit(1)).alias("late_payments"))
     return base.select(
         "messages", "invalid", "payments", "min_event_time", "max_event_time",
-        (F.col("max_event_time") - F.lit(R.DELAY_MS + 1)).alias("final_watermark"),
+        F.try_subtract("max_event_time", F.lit(R.DELAY_MS + 1)).alias("final_watermark"),
         late.select("late_pairs").scalar().alias("late_pairs"),
         late.select("late_payments").scalar().alias("late_payments"))
+
+
+def orders_under_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders placed while a payment risk alert was live for their user, for review before fulfilment."""
+    columns = ["kafka_partition", "kafka_offset", "order_id", "user_id", "province", "amount", "ts"]
+    orders = D.valid_orders(read_topic(spark, tables_dir, "order_messages"), columns)
+    return R.orders_under_alert(orders, risk_alerts(spark, tables_dir))

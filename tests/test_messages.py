@@ -90,3 +90,18 @@ def test_change_messages_become_log_rows(spark):
     assert (after.id, str(after.amount), after.status, after.create_time, after.update_time) == (7, "90.12", "SUCCESS", dt.datetime(1970, 1, 1, 0, 0, 1), None)
     assert rows[1]["after"] is None and rows[1]["before"].id == 7 and rows[2]["after"].amount is None
     assert invalid_changes(messages.union(messages)).count() == len(bad) + 1
+
+
+def test_orders_under_alert_equal_a_plain_join(spark):
+    day = R.ALERT_LIFE_MS
+    alerts = [("a", R.RULE_1, 100), ("a", R.RULE_2, 100), ("a", R.RULE_1, day), ("b", R.RULE_2, 50), (None, R.RULE_1, 0)]
+    orders = [(i, u, t) for i, (u, t) in enumerate(
+        (u, t) for u in ("a", "b", "c", None) for t in (99, 100, day - 1, day, day + 49, day + 50, 2 * day - 1, 2 * day, -(2**63)))]
+    expected = []
+    for i, user, ts in orders:
+        live = [(end, rule) for u, rule, end in alerts if user is not None and u == user and end <= ts < end + day]
+        expected += [(i, *max(live))] if live else []
+    found = R.orders_under_alert(
+        spark.createDataFrame([(0, i, u, t) for i, u, t in orders], "kafka_partition int, kafka_offset bigint, user_id string, ts bigint"),
+        spark.createDataFrame(alerts, "user_id string, rule_code string, window_end bigint")).collect()
+    assert sorted((r.kafka_offset, r.window_end, r.rule_code) for r in found) == expected

@@ -129,11 +129,24 @@ def test_late_changes_correct_the_ledger_stream(spark, small_dir):
     source, out, cp = (os.path.join(folder, name) for name in ("source", "out", "cp"))
     for part in (hot, cold.where(F.col("pos") > middle), cold.where(F.col("pos") <= middle)):
         part.coalesce(1).write.mode("append").parquet(source)
-        _run(SL.channel_totals_stream(spark, SL.read_tagged_logs(spark, source), out, cp, available_now=True, expiring=False))
+        logs = SL.read_tagged_logs(spark, source)
+        _run(SL.channel_totals_stream(spark, logs, out, cp, available_now=True, deltas=SL.corrected_deltas_stream(logs)))
     totals, batch = SL.latest_channel_totals(spark, out), LP.channel_ledger(spark, small_dir)
     assert totals.count() == batch.count() and SL.unequal_totals(totals, batch).count() == 0
 
 
+def test_change_topic_ledger_expires_by_capture_time(spark, small_dir):
+    from sluice.operators import expiry, ledger
+    from sluice.operators.change_topic import change_log
+    from sluice.streaming import ledger as SL
+
+    changes = change_log(read_topic(spark, small_dir, "order_cdc_messages"))
+    events = ledger.drop_hot_deletes(ledger.change_events(changes, extra=("ts_ms",)))
+    batch = ledger.channel_totals(expiry.expiring_deltas(events))
+    totals = SL.streamed_change_topic_ledger(spark, small_dir)
+    assert totals.count() == batch.count() and SL.unequal_totals(totals, batch).count() == 0
+
+
 def test_table_snapshot_stream_equals_batch(spark, small_dir):
     from sluice.plans import ledger as LP
     from sluice.sinks.tables import read_version
