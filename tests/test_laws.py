@@ -87,7 +87,7 @@ def test_partial_counts_add_up(spark, medium_dir):
     sums = collections.Counter()
     rows_per_user = collections.Counter()
     for r in partial:
-        sums[r["user_id"]] += r["partial_count"]
+        sums["null" if r["user_id"] is None else r["user_id"]] += r["partial_count"]
         rows_per_user[r["user_id"]] += 1
         if r["user_id"] != "1":
             assert r["salt"] == 0
