@@ -303,7 +303,9 @@ def skewed_order_counts_stream(spark: SparkSession, source: DataFrame, store: Ta
     the same values.
     """
     valid = _decoded_orders(source).where(F.col("valid"))
-    counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("order_count"))
+    # A hash field has a name, so a null user counts as "null".
+    counts = valid.groupBy(F.coalesce("user_id", F.lit("null")).alias("user_id")).agg(
+        F.count(F.lit(1)).alias("order_count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.write(hash_records(batch, hash_name, "user_id", "order_count"), batch_id,
