@@ -58,11 +58,6 @@ def fan_out(orders: DataFrame) -> DataFrame:
                          F.inline(F.array(user_event, province_event)))
 
 
-def route_by_kind(events: DataFrame, kinds=("user_order", "province_gmv")) -> dict[str, DataFrame]:
-    """One DataFrame per event kind: the side outputs of the fan-out."""
-    return {k: events.where(F.col("kind") == k) for k in kinds}
-
-
 def user_totals(orders: DataFrame) -> DataFrame:
     """Final order count and amount per user (null is its own user)."""
     return orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("order_num"),
@@ -105,12 +100,13 @@ def total_lines(user_trace: DataFrame, province_trace: DataFrame) -> DataFrame:
     return users.unionByName(provinces)
 
 
-def keyed_json_records(orders: DataFrame) -> DataFrame:
+def keyed_json_records(orders: DataFrame, carried: list[str] = ()) -> DataFrame:
     """Orders as topic records: key is the user id, value the order as JSON.
 
-    Nulls are written as JSON null so every record has all five fields.
+    Nulls are written as JSON null so every record has all five fields. The
+    ``carried`` columns come first.
     """
     value = F.to_json(F.struct(F.col("order_id").alias("orderId"), F.col("user_id").alias("userId"),
                                F.col("province"), F.col("amount"), F.col("ts")),
                       {"ignoreNullFields": "false"})
-    return orders.select(F.col("user_id").alias("msg_key"), value.alias("value"))
+    return orders.select(*carried, F.col("user_id").alias("msg_key"), value.alias("value"))

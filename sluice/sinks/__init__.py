@@ -1,9 +1,9 @@
 """Sinks: key-value stores, text files, topics and tables."""
 
-from sluice.sinks.files import hour_of, publish_topic, write_lines, write_table
+from sluice.sinks.files import hour_of, in_key_order, publish_topic, write_once
 from sluice.sinks.kv import RedisKeyValueStore, TableKeyValueStore, hash_records, key_records
 from sluice.sinks.tables import read_version, upsert_version
 
-__all__ = ["hour_of", "publish_topic", "write_lines", "write_table", "RedisKeyValueStore",
+__all__ = ["hour_of", "in_key_order", "publish_topic", "write_once", "RedisKeyValueStore",
            "TableKeyValueStore", "hash_records", "key_records", "read_version",
            "upsert_version"]

@@ -162,9 +162,10 @@ def stream_metrics(query: StreamingQuery) -> list[dict]:
     return out
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=TRIGGER)
+def start(writer, available_now: bool) -> StreamingQuery:
+    """Start a job: to the end of what is there now, or for good at the checkpoint interval."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": TRIGGER}
+    return writer.trigger(**trigger).start()
 
 
 def _decoded_orders(stream: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def order_export_stream(spark: SparkSession, source: DataFrame, out_path: str,
     writer = (out.writeStream.format("text").partitionBy("kind", "hour")
               .option("checkpointLocation", checkpoint).option("path", out_path)
               .outputMode("append"))
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 # Totals of all keys are written again every so many micro-batches; the batches between
@@ -277,7 +278,7 @@ def order_totals_stream(spark: SparkSession, source: DataFrame, out_path: str,
 
     writer = (_decoded_orders(source).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 def written_order_totals(spark: SparkSession, out_path: str) -> DataFrame:
@@ -313,7 +314,7 @@ def skewed_order_counts_stream(spark: SparkSession, source: DataFrame, store: Ta
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKeyValueStore,
@@ -336,7 +337,7 @@ def payment_alerts_stream(spark: SparkSession, source: DataFrame, store: TableKe
 
     writer = (totals.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return start(writer, available_now)
 
 
 def replayed_orders(spark: SparkSession, tables_dir: str, run: str, slices: int = 4) -> DataFrame:
