@@ -18,17 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.store import with_fields
-from sluice.llm.words import NON_SPACE, TextPiece, find_words, hash_words, text_pieces
+from sluice.llm.words import ALPHANUMERIC, NON_SPACE, TextPiece, find_words, hash_words, text_pieces
 
 PASSAGE_BYTES = 256
-FEATURES = 258
-_BUCKETS = FEATURES - 2
+# Passages encoded at a time, so memory does not grow with a text's features.
+_BLOCK = 4096
+_KIND_PAIRS, _LETTER_RUNS = 256, 512
+FEATURES = _KIND_PAIRS + _LETTER_RUNS + 2
 _HIDDEN = 24
 
 # Kinds of bytes: lower case, upper case, digits and non-ASCII are one kind
 # each, every other byte is its own.
 _KIND = np.arange(256, dtype=np.int64)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 97, 65, 48, 128
+# Letters count in lower case, everything between words as one space.
+_LETTER = np.where(ALPHANUMERIC, np.arange(256), 32).astype(np.int64)
+_LETTER[65:91] += 32
 
 
 class Model(NamedTuple):
@@ -43,52 +48,75 @@ class Model(NamedTuple):
     bias: np.ndarray
 
 
-def passage_features(piece: TextPiece) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage, and the number of the first passage of each text.
+def passages(piece: TextPiece) -> tuple[np.ndarray, np.ndarray]:
+    """Where the passages of all texts begin and end, and the number of each text's first passage.
 
     A text is cut into passages of equal length, up to 256 bytes; an empty text
-    has one empty passage. Features are the shares of hashed pairs of
-    neighbouring byte kinds, and how often a word repeats one of the two words
-    before it.
+    has one empty passage.
     """
     sizes = np.diff(piece.offsets)
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     first = np.concatenate(([0], np.cumsum(counts)))
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    passage = first[row] + (np.arange(len(piece.data)) - piece.offsets[row]) * counts[row] // np.maximum(1, sizes[row])
-    kinds = _KIND[piece.data]
-    pairs = (kinds * 1021 + np.concatenate((kinds[1:], [0])) * 337) % 65_521 % _BUCKETS
-    total = int(first[-1])
-    features = np.zeros((total, FEATURES), dtype=np.float32)
-    features[:, :_BUCKETS] = np.bincount(passage * _BUCKETS + pairs, minlength=total * _BUCKETS).reshape(total, _BUCKETS)
-    features /= np.maximum(1, np.bincount(passage, minlength=total))[:, None]
-    words = find_words(piece, NON_SPACE)
+    place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
+    starts = np.repeat(piece.offsets[:-1], counts) + place * np.repeat(sizes, counts) // np.repeat(counts, counts)
+    return np.concatenate((starts, piece.offsets[-1:])), first
+
+
+def _shares(passage: np.ndarray, values: np.ndarray, buckets: int, total: int) -> np.ndarray:
+    counts = np.bincount(passage * buckets + values % 65_521 % buckets, minlength=total * buckets).reshape(total, buckets)
+    return counts / np.maximum(1, np.bincount(passage, minlength=total))[:, None]
+
+
+def passage_features(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Features of the passages between ``edges``, each from its own bytes alone.
+
+    They are the shares of hashed runs of three letters, which tell words and
+    languages from gibberish; the shares of hashed pairs of neighbouring byte
+    kinds; and how often a word repeats one of the two words before it.
+    """
+    data, edges, total = data[edges[0]:edges[-1]], edges - edges[0], len(edges) - 1
+    passage = np.repeat(np.arange(total), np.diff(edges))
+    ahead = [np.concatenate((data[i:], np.zeros(min(i, len(data)), np.uint8))) for i in (1, 2)]
+    for distance, following in enumerate(ahead, 1):
+        for back in range(1, distance + 1):
+            following[edges[1:][edges[1:] >= back] - back] = 0
+    pairs = _KIND[data] * 1021 + _KIND[ahead[0]] * 337
+    runs = _LETTER[data] * 7919 + _LETTER[ahead[0]] * 104_729 + _LETTER[ahead[1]] * 15_485_863
+    repeats = np.zeros((total, 2))
+    words = find_words(TextPiece(0, data, edges), NON_SPACE)
     if len(words.starts):
-        hashes, at = hash_words(piece.data, words), passage[words.starts]
+        hashes, at = hash_words(data, words), passage[words.starts]
         in_passage = np.maximum(1, np.bincount(at, minlength=total))
         for back in (1, 2):
             same = np.flatnonzero((hashes[back:] == hashes[:-back]) & (at[back:] == at[:-back]))
-            features[:, _BUCKETS + back - 1] = np.bincount(at[same + back], minlength=total) / in_passage
-    return np.sqrt(features), first
+            repeats[:, back - 1] = np.bincount(at[same + back], minlength=total) / in_passage
+    return np.sqrt(np.hstack([_shares(passage, pairs, _KIND_PAIRS, total), _shares(passage, runs, _LETTER_RUNS, total),
+                              repeats]), dtype=np.float32, casting="same_kind")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(model: Model, features: np.ndarray, first: np.ndarray):
+def _encode(model: Model, features: np.ndarray):
+    """Encoded passages, and what the gated attention makes of them."""
     hidden = np.tanh(features @ model.encode + model.encode_bias)
     content, gate = np.tanh(hidden @ model.content), _sigmoid(hidden @ model.gate)
-    logits = (content * gate) @ model.attend
+    return hidden, content, gate, (content * gate) @ model.attend
+
+
+def _pool(model: Model, hidden: np.ndarray, logits: np.ndarray, first: np.ndarray):
+    """Attention weights, the weighted sum of each text's passages, and its score."""
     sizes = np.diff(first)
     weights = np.exp(logits - np.repeat(np.maximum.reduceat(logits, first[:-1]), sizes))
     weights /= np.repeat(np.add.reduceat(weights, first[:-1]), sizes)
     pooled = np.add.reduceat(hidden * weights[:, None], first[:-1], axis=0)
-    return hidden, content, gate, weights, pooled, _sigmoid(pooled @ model.score + model.bias[0])
+    return weights, pooled, _sigmoid(pooled @ model.score + model.bias[0])
 
 
 def _gradients(model: Model, features, first, labels) -> Model:
-    hidden, content, gate, weights, pooled, score = _forward(model, features, first)
+    hidden, content, gate, logits = _encode(model, features)
+    weights, pooled, score = _pool(model, hidden, logits, first)
     sizes = np.diff(first)
     error = (score - labels) / len(labels)
     spread = np.repeat(error, sizes)
@@ -132,35 +160,51 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 40, batch: int
     return Model(*weights)
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bags(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_pieces(batch.column("text")):
-            features, first = passage_features(piece)
-            rows = [features[a:b].astype(np.float16).tobytes() for a, b in zip(first[:-1], first[1:])]
+            edges, first = passages(piece)
+            rows = []
+            for a, b in zip(first[:-1], first[1:]):
+                chosen = np.unique(np.linspace(a, b - 1, min(most, b - a)).astype(np.int64))
+                rows.append(b"".join(passage_features(piece.data, edges[i:i + 2]).astype(np.float16).tobytes() for i in chosen))
             yield pa.record_batch({"label": batch.column("label").slice(piece.row, len(rows)),
                                    "order": batch.column("order").slice(piece.row, len(rows)),
                                    "passages": pa.array(rows, pa.binary())})
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, passages_each: int = 64) -> Model:
     """Fit the classifier on at most ``sample`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label`` (1 for good, 0 for bad); rows with a
-    null in either are skipped. The sample is drawn by a hash of the id. Its
-    passages, not the corpus, are what the driver program holds.
+    null in either are skipped. The sample is drawn by a hash of the id. From a
+    long document, ``passages_each`` passages are learned from, evenly spread
+    over its whole text. So what the driver program holds is bounded by both
+    numbers, whatever the corpus and its texts are.
     """
     chosen = (labels.where("doc_id is not null and label is not null").select("doc_id", "label")
               .withColumn("order", F.xxhash64(F.lit("quality"), "doc_id")).orderBy("order", "label").limit(sample))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "order")
-            .mapInArrow(_bags, "label int, order bigint, passages binary").toPandas()
+            .mapInArrow(partial(_bags, most=passages_each), "label int, order bigint, passages binary").toPandas()
             .sort_values(["order", "label", "passages"]))
     bags = [np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in rows["passages"]]
     return fit(bags, rows["label"].to_numpy(np.float32))
 
 
+def text_scores(piece: TextPiece, model: Model) -> np.ndarray:
+    """The score of each text, from all its passages."""
+    edges, first = passages(piece)
+    hidden, logits = [], []
+    for at in range(0, int(first[-1]), _BLOCK):
+        encoded = _encode(model, passage_features(piece.data, edges[at:at + _BLOCK + 1]))
+        hidden.append(encoded[0])
+        logits.append(encoded[-1])
+    return _pool(model, np.concatenate(hidden), np.concatenate(logits), first)[-1]
+
+
 def _scores(batches: Iterator[pa.RecordBatch], model: Model, name: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_forward(model, *passage_features(piece))[-1] for piece in text_pieces(batch.column("text"))]
+        found = [text_scores(piece, model) for piece in text_pieces(batch.column("text"))]
         score = pa.array(np.concatenate(found).astype(np.float64) if found else [], pa.float64())
         kept = [c for c in batch.schema.names if c != name]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), score], [*kept, name])
