@@ -166,8 +166,9 @@ def _bags(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             edges, first = passages(piece)
             rows = []
             for a, b in zip(first[:-1], first[1:]):
-                chosen = np.unique(np.linspace(a, b - 1, min(most, b - a)).astype(np.int64))
-                rows.append(b"".join(passage_features(piece.data, edges[i:i + 2]).astype(np.float16).tobytes() for i in chosen))
+                # Neighbouring passages are encoded together; of a long text, each chosen one alone.
+                cuts = [(a, b)] if b - a <= most else [(i, i + 1) for i in np.linspace(a, b - 1, most).astype(np.int64)]
+                rows.append(b"".join(passage_features(piece.data, edges[i:j + 1]).astype(np.float16).tobytes() for i, j in cuts))
             yield pa.record_batch({"label": batch.column("label").slice(piece.row, len(rows)),
                                    "order": batch.column("order").slice(piece.row, len(rows)),
                                    "passages": pa.array(rows, pa.binary())})
