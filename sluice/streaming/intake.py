@@ -86,7 +86,7 @@ def order_intake_stream(spark: SparkSession, source: DataFrame, out_path: str, c
         batch.unpersist()
 
     decoded = D.decode_orders(source).withColumn("value", F.when(~F.col("valid"), F.col("value")))
-    return start(decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    return start(spark, decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_messages(spark: SparkSession, out_path: str, name: str) -> DataFrame:

@@ -233,3 +233,32 @@ def test_labelled_events_stream_equals_batch(spark, small_dir):
     counts = {r["stream"]: r["count"] for r in written.groupBy("stream").count().collect()}
     assert counts == {"event": LP.order_change_events(spark, small_dir).count(),
                       "delta": LP.channel_ledger_deltas(spark, small_dir).count()}
+
+
+def test_streams_open_few_state_partitions(spark, small_dir):
+    source, folder = _replay(spark, small_dir, "order_messages", slices=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        _run(jobs.order_export_stream(spark, read_topic_stream(spark, source), os.path.join(folder, "out"),
+                                      os.path.join(folder, "cp"), available_now=True))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    opened = [name for name in os.listdir(os.path.join(folder, "cp", "state", "0")) if name.isdigit()]
+    assert len(opened) == 3 * spark.sparkContext.defaultParallelism
+
+
+def test_repeated_changes_correct_nothing():
+    """Changes made up for the test: an order succeeds, and its change is delivered again later."""
+    import pyarrow as pa
+    from sluice.operators.ledger import STATE_FIELDS
+    from sluice.streaming.ledger import _corrections
+
+    change = {**dict.fromkeys(STATE_FIELDS), "pos": 1, "id": 7, "channel": "web", "status": "SUCCESS", "ts_ms_millis": 0}
+    first = {"changes": [{**change, "read_at": 10}, {**change, "read_at": 10}], "now": 10}
+    again = {"changes": [{**change, "read_at": 10}, {**change, "read_at": 20}], "now": 20}
+    batches = [pa.RecordBatch.from_pylist([order], schema=pa.schema([
+        ("changes", pa.list_(pa.struct([(k, pa.int64() if isinstance(v, int) else pa.string()) for k, v in first["changes"][0].items()]))),
+        ("now", pa.int64())])) for order in (first, again)]
+    assert [batch.num_rows for batch in _corrections(None)(iter(batches))] == [1, 0]
