@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import expiry as X
 from sluice.operators import ledger as L
-from sluice.operators.change_topic import change_log, invalid_changes
+from sluice.operators.change_topic import decode_changes, first_changes, rejected_messages
 from sluice.schemas import CHANGE_LOG_SCHEMA
 from sluice.session import checkpoint_root
 from sluice.sources.tables import read_cdc, read_topic
@@ -134,13 +134,16 @@ def ledger_labelled_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log held in the topic of JSON change messages.
 
-    The decoded changes are written as a hot and a cold change log, and the
-    messages that fail to decode as a quarantine table, below the shared
-    checkpoint folder. The result reads both logs back.
+    Each message is decoded once, into a table below the shared checkpoint folder.
+    From there the changes are written as a hot and a cold change log, and the
+    messages that fail to decode as a quarantine table. The result reads both logs back.
     """
     run = f"{checkpoint_root(spark)}/change_topic/{uuid.uuid4().hex}"
-    topic = read_topic(spark, tables_dir, "order_cdc_messages", spread=False)
-    change_log(topic).write.partitionBy("src").parquet(f"{run}/changes")
-    invalid_changes(topic).write.parquet(f"{run}/quarantine")
+    topic = read_topic(spark, tables_dir, "order_cdc_messages")
+    # Only messages that fail to decode are still needed as they were sent.
+    decode_changes(topic).withColumn("value", F.when(~F.col("valid"), F.col("value"))).write.parquet(f"{run}/decoded")
+    decoded = spark.read.parquet(f"{run}/decoded")
+    first_changes(decoded).write.partitionBy("src").parquet(f"{run}/changes")
+    rejected_messages(decoded).select(*topic.columns).write.parquet(f"{run}/quarantine")
     columns = ["pos", "src", "op", "ts_ms", "before", "after"]
     return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{run}/changes").select(*columns)

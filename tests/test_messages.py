@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 
 from sluice.operators import decode as D
 from sluice.operators import risk as R
@@ -12,6 +13,7 @@ from sluice.operators import skew as S
 from sluice.operators.change_topic import change_log, invalid_changes
 from sluice.schemas import TOPIC_SCHEMA
 from sluice.sources.streams import read_topic_stream
+from sluice.sources.tables import read_topic
 from sluice.streaming import jobs
 from helpers import BASE_TS, collect, topic
 
@@ -105,3 +107,11 @@ def test_orders_under_alert_equal_a_plain_join(spark):
         spark.createDataFrame([(0, i, u, t) for i, u, t in orders], "kafka_partition int, kafka_offset bigint, user_id string, ts bigint"),
         spark.createDataFrame(alerts, "user_id string, rule_code string, window_end bigint")).collect()
     assert sorted((r.kafka_offset, r.window_end, r.rule_code) for r in found) == expected
+
+
+@pytest.mark.parametrize("decode, table", [(change_log, "order_cdc_messages")])
+def test_filters_do_not_repeat_the_parse(spark, small_dir, decode, table):
+    decoded = decode(read_topic(spark, small_dir, table, spread=False))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    # One parse is written twice: in the check that it is whole, and as its result.
+    assert 1 <= plan.lower().count("parsejson") <= 2
