@@ -25,15 +25,15 @@ class Graph(NamedTuple):
     layers: list[np.ndarray]
 
     def to_bytes(self) -> bytes:
+        """The neighbours alone; whoever reads them back has the vectors."""
         out = io.BytesIO()
-        np.savez(out, self.vectors, *self.layers)
+        np.savez(out, *self.layers)
         return out.getvalue()
 
     @staticmethod
-    def from_bytes(data: bytes) -> Graph:
+    def from_bytes(data: bytes, vectors: np.ndarray) -> Graph:
         with np.load(io.BytesIO(data)) as arrays:
-            vectors, *layers = (arrays[name] for name in arrays.files)
-        return Graph(vectors, layers)
+            return Graph(vectors.astype(np.float32), [arrays[name] for name in arrays.files])
 
 
 def _cosines(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:

@@ -29,21 +29,26 @@ AUDITED, MIN_RECALL = 256, 0.98
 _STEP = 1024
 
 
-def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
-    """The vectors of a list column, all of one length, scaled to length 1 in double precision."""
+def sent_vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors of a list column, all of one length, as they are."""
     values = column.combine_chunks()
-    matrix = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1 in double precision."""
+    matrix = vectors.astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _build(key: tuple[pa.Scalar, ...], vectors: pa.Table) -> pa.Table:
-    exact = unit_vectors(vectors["embedding"])
-    graph, rows = hnsw.build(exact)
+    sent = sent_vectors(vectors["embedding"])
+    graph, rows = hnsw.build(unit_vectors(sent))
     ids = vectors["vec_id"].combine_chunks().take(pa.array(rows))
     return pa.table({"size": pa.array([key[0].as_py()], key[0].type), "shard": pa.array([key[1].as_py()], key[1].type), "graph": [graph.to_bytes()],
                      "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
-                     "exact": [exact[rows].tobytes()]})
+                     "vectors": [sent[rows].tobytes()]})
 
 
 def _links(graph: hnsw.Graph, exact: np.ndarray, queries: np.ndarray, width: int, cosine: float):
@@ -120,9 +125,11 @@ def _search(graphs: pa.Table, vectors: pa.Table, cosine: float) -> pa.Table:
     none = pa.table({"vec_id": empty, "other": empty, "links": pa.array([], pa.int64())})
     if not len(graphs) or not len(vectors):
         return none
-    graph = hnsw.Graph.from_bytes(graphs["graph"][0].as_py())
-    exact = np.frombuffer(graphs["exact"][0].as_py()).reshape(len(graph.vectors), -1)
-    queries, width = unit_vectors(vectors["embedding"]), BEAM
+    sent = sent_vectors(vectors["embedding"])
+    # A graph is sent to every block of queries, so its vectors travel once and in their own precision.
+    exact = unit_vectors(np.frombuffer(graphs["vectors"][0].as_buffer(), sent.dtype).reshape(-1, sent.shape[1]))
+    graph = hnsw.Graph.from_bytes(graphs["graph"][0].as_py(), exact)
+    queries, width = unit_vectors(sent), BEAM
     own = pc.index_in(vectors["vec_id"].combine_chunks(), graphs["ids"].combine_chunks().flatten()).fill_null(-1).to_numpy(zero_copy_only=False)
     links = _links(graph, exact, queries, width, cosine)
     while _recall(links, exact, queries, own, cosine) < MIN_RECALL:
@@ -166,7 +173,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     id_type = vectors.schema["vec_id"].dataType.simpleString()
     graphs = stored(valid.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
                     .groupBy("size", "shard").applyInArrow(
-        _build, f"size int, shard int, graph binary, ids array<{id_type}>, exact binary"), "graphs")
+        _build, f"size int, shard int, graph binary, ids array<{id_type}>, vectors binary"), "graphs")
     met = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("size", "shard", "block")
     asked = (valid.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).groupBy("size", "shard", "block"))
