@@ -109,7 +109,7 @@ def test_orders_under_alert_equal_a_plain_join(spark):
     assert sorted((r.kafka_offset, r.window_end, r.rule_code) for r in found) == expected
 
 
-@pytest.mark.parametrize("decode, table", [(change_log, "order_cdc_messages")])
+@pytest.mark.parametrize("decode, table", [(change_log, "order_cdc_messages"), (jobs._decoded_payments, "payment_messages")])
 def test_filters_do_not_repeat_the_parse(spark, small_dir, decode, table):
     decoded = decode(read_topic(spark, small_dir, table, spread=False))
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
