@@ -138,7 +138,8 @@ def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.Reco
                 for read in plan_reads(list(named)):
                     data, rows = source.read_at(sum(read[-1]) - read[0][0], read[0][0]), []
                     for offset, length in read:
-                        header, payload = parse_record(data[offset - read[0][0]:][:length])
+                        at = offset - read[0][0]
+                        header, payload = parse_record(data[at:at + length])
                         digest = header["WARC-Payload-Digest"].removeprefix("sha256:")
                         if header["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
                             raise ValueError(f"damaged record at {offset} in {file}")
