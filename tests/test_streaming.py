@@ -14,6 +14,8 @@ from sluice.sources.streams import read_topic_stream
 from sluice.sources.tables import read_topic
 from sluice.streaming import jobs
 
+from helpers import topic
+
 
 def _replay(spark, tables_dir, table, slices=4):
     folder = tempfile.mkdtemp(prefix="replay-")
@@ -73,6 +75,18 @@ def test_order_totals_stream_continues_after_a_stop(spark, small_dir, monkeypatc
     assert rejected == P.order_quarantine(spark, small_dir).count()
 
 
+def test_order_totals_stream_runs_no_batch_without_messages(spark):
+    folder = tempfile.mkdtemp(prefix="replay-")
+    source, out, cp = (os.path.join(folder, name) for name in ("source", "out", "cp"))
+    orders = [{"orderId": str(i), "userId": "u1", "province": "zj", "amount": 1.5, "ts": i} for i in range(4)]
+    jobs.stage_replay(topic(spark, orders), source, slices=2)
+    _run(jobs.order_totals_stream(spark, read_topic_stream(spark, source, max_files_per_trigger=1), out, cp,
+                                  available_now=True))
+    assert sorted(os.listdir(f"{out}/kind=user_order")) == ["batch_id=0", "batch_id=1"]
+    lines = [(r["order_num"], r["amount"]) for r in jobs.written_order_totals(spark, out).collect() if r["kind"] == "user_order"]
+    assert sorted(lines) == [(1, 1.5), (2, 3.0), (3, 4.5), (4, 6.0)]
+
+
 def test_skewed_counts_stream_keeps_true_counts(spark, small_dir):
     source, folder = _replay(spark, small_dir, "order_messages")
     store = TableKeyValueStore(spark, os.path.join(folder, "kv"))
