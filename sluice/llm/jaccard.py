@@ -61,9 +61,13 @@ def _count_repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
                     sets.append(found)
         if not sets:
             continue
-        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= _LOCAL_REPEATS
-        yield pa.record_batch({"token": tokens[often].view(np.int64), "seen": counts[often].astype(np.int64)})
+        found = np.concatenate(sets)
+        del sets
+        found.sort()
+        # Most shingles are rare, so only places that end a run of enough equal ones are kept.
+        back = _LOCAL_REPEATS - 1
+        tokens, counts = np.unique(found[back:][found[back:] == found[:len(found) - back]], return_counts=True)
+        yield pa.record_batch({"token": tokens.view(np.int64), "seen": counts.astype(np.int64) + back})
 
 
 def frequent_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:

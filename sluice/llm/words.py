@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 _MAX_POWER = 1 << 20
 
 _RANDOM = np.random.default_rng(20_250_303)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,20 @@ def test_similarity_classes_equal_all_pairs(spark, family_texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_classes(family_texts, size, percent)
 
 
+def test_repeated_shingles_are_counted_in_little_memory():
+    texts = ["the same five words stand here " + " ".join(str(i * 400 + k) for k in range(400)) for i in range(8000)]
+    batch = pa.record_batch({"text": texts})
+    tracemalloc.start()
+    try:
+        counts, = jaccard._count_repeats(iter([batch]), 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Two runs of five words are in all texts.
+    assert counts["seen"].to_pylist() == [8000, 8000]
+    assert peak < 4 * batch.nbytes
+
+
 def test_similarity_classes_repeated_rows_and_empty_table(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", None])
     found = jaccard.similarity_classes(docs.union(docs), 4, 85).collect()
