@@ -13,13 +13,7 @@ from pyspark.sql import SparkSession
 
 from sluice.session import build_session
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
+from helpers import tables_dir
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,10 @@
-"""Builders for small hand-made inputs."""
+"""Builders for small hand-made inputs, and the folders of landed test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,14 @@ from sluice.schemas import TOPIC_SCHEMA
 BASE_TS = dt.datetime(2025, 3, 3, 0, 0, 0)
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(sf: str) -> str:
+    return os.path.join(data_root(), sf)
+
+
 def topic(spark: SparkSession, values: list, partition: int = 0, step_ms: int = 1000,
           keys: list | None = None) -> DataFrame:
     """A topic of the given values, one partition, in arrival order one ``step_ms`` apart."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import duck
-from conftest import tables_dir
+from helpers import tables_dir
 from sluice.operators import ledger as L
 from sluice.plans import ledger, orders, orders_sql, risk
 from sluice.plans.ledger_sql import HOT_DELETE_FILTER_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle_compare import compare, duck
-from conftest import tables_dir
+from helpers import tables_dir
 from sluice.plans import audit, ledger, ledger_sql, orders, orders_sql, risk, risk_sql
 
 CASES = {
