@@ -44,6 +44,8 @@ from sluice.llm.words import NON_SPACE, mix, shingle_sets, text_pieces
 FREQUENT_SHINGLES = 1_000_000
 # Bits of the filters that pick documents and shingles: 32 MB at any corpus size.
 FILTER_BITS = 1 << 28
+# Parts of a filter that are compressed together, 4 KB each.
+_PACKED_PARTS = 512
 # The shortest sketch, in words of 64 bits. Longer ones have at least a bit for every two shingles.
 _SKETCH_WORDS = 4
 # Repeats within one batch of rows that make a shingle worth counting.
@@ -137,22 +139,35 @@ def _slot(column: str):
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("slot")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of a filter in few rows: their numbers and their compressed bits."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _PACKED_PARTS):
+            some, packer = batch.slice(at, _PACKED_PARTS), zlib.compressobj(level=1)
+            bits = b"".join([packer.compress(x.as_buffer()) for x in some.column(1)] + [packer.flush()])
+            yield pa.record_batch({"parts": pa.array([some.column(0).to_pylist()], pa.list_(pa.int64())),
+                                   "bits": pa.array([bits], pa.binary())})
+
+
 def _filter_of(slots: DataFrame) -> Broadcast:
     """A filter of fixed size for all tasks, with the bit of every ``slot`` set.
 
     Values that share a bit with a wanted one pass too, so whatever is filtered
-    must only cost time for values that no one asks for.
+    must only cost time for values that no one asks for. The driver program holds
+    it compressed only, so a filter with few bits set takes little there.
     """
-    bits = (slots.groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("part"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits")).collect())
-    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, found in bits:
-        filled[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
-    return slots.sparkSession.sparkContext.broadcast(zlib.compress(filled, level=1))
+    parts = (slots.groupBy(F.expr("bitmap_bucket_number(slot + 1)").alias("part"))
+             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot + 1))").alias("bits"))
+             .mapInArrow(_packed, "parts array<bigint>, bits binary").collect())
+    return slots.sparkSession.sparkContext.broadcast([(np.array(row["parts"]) - 1, bytes(row["bits"])) for row in parts])
 
 
 def _bits(found: Broadcast) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(found.value), dtype=np.uint8)
+    filled = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for parts, packed in found.value:
+        bits = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(len(parts), -1)
+        filled.reshape(-1, bits.shape[1])[parts] = bits
+    return filled
 
 
 def _passes(wanted: np.ndarray, slots: np.ndarray) -> np.ndarray:

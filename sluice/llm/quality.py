@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -186,10 +187,11 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, passages_
     chosen = (labels.where("doc_id is not null and label is not null").select("doc_id", "label")
               .withColumn("order", F.xxhash64(F.lit("quality"), "doc_id")).orderBy("order", "label").limit(sample))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "order")
-            .mapInArrow(partial(_bags, most=passages_each), "label int, order bigint, passages binary").toPandas()
-            .sort_values(["order", "label", "passages"]))
-    bags = [np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in rows["passages"]]
-    return fit(bags, rows["label"].to_numpy(np.float32))
+            .mapInArrow(partial(_bags, most=passages_each), "label int, order bigint, passages binary").toArrow())
+    # The bags are views of the collected rows, not copies.
+    order = pc.sort_indices(rows, [(name, "ascending") for name in ("order", "label", "passages")]).to_pylist()
+    bags = [np.frombuffer(rows["passages"][i].as_buffer(), np.float16).reshape(-1, FEATURES) for i in order]
+    return fit(bags, rows["label"].to_numpy()[order].astype(np.float32))
 
 
 def text_scores(piece: TextPiece, model: Model) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,17 @@ def test_repeated_shingles_are_counted_in_little_memory():
     assert peak < 4 * batch.nbytes
 
 
+def test_a_filter_with_few_bits_takes_little_memory_to_collect(spark):
+    slots = spark.range(20_000).select((F.col("id") * 13_421 % jaccard.FILTER_BITS).alias("slot"))
+    tracemalloc.start()
+    found = jaccard._filter_of(slots)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20
+    places = np.flatnonzero(np.unpackbits(jaccard._bits(found), bitorder="little"))
+    assert places.tolist() == sorted(i * 13_421 % jaccard.FILTER_BITS for i in range(20_000))
+
+
 def test_similarity_classes_repeated_rows_and_empty_table(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", None])
     found = jaccard.similarity_classes(docs.union(docs), 4, 85).collect()
